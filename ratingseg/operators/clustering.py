@@ -1,9 +1,12 @@
 """Nearest-centroid assignment, clustering quality and Lloyd iterations.
 
-Centroids are model-sized (k x 27 numbers), so they travel as literals inside
-the projection instead of as a joined table: assignment is a narrow,
-code-generated map over the user table, with no join and no shuffle.
-Per-cluster statistics are a global aggregation with at most k groups.
+Centroids are model-sized (k x 27 numbers), so they travel inside the task
+closure instead of as a joined table: assignment is a narrow map over the
+user table, with no join and no shuffle.  The distance arithmetic runs on
+Arrow batches with NumPy (k x 27 operations per row, vectorised over the
+batch), because Spark's array lambdas are interpreted row by row and fully
+unrolled expressions overflow the generated-code size limit.  Per-cluster
+statistics are a global aggregation with at most k groups.
 
 Silhouette uses the linear form for squared Euclidean distance: for a
 cluster C with N members, the mean squared distance from x to C is
@@ -15,8 +18,11 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,18 +76,50 @@ def nearest_center(columns: list[str], centers: list[list[float]]) -> Column:
     return F.array_min(candidates)
 
 
+def _nearest_kernel():
+    """The NumPy nearest-center kernel.
+
+    It is built as a closure so that it ships to the Python workers by value:
+    executors need NumPy and pandas, not this package.
+    """
+
+    def nearest(x: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Squared distances (rows x centers), summed feature by feature in order;
+        # argmin keeps the first, i.e. lowest, cluster on ties.
+        d = np.zeros((x.shape[0], centers.shape[0]))
+        for i in range(centers.shape[1]):
+            diff = x[:, i : i + 1] - centers[None, :, i]
+            d += diff * diff
+        best = np.argmin(d, axis=1)
+        return best, d[np.arange(len(best)), best]
+
+    return nearest
+
+
 def assign_clusters(
     scaled: DataFrame, centers: list[list[float]], columns: list[str] = Z_COLUMNS, keep: list[str] | None = None
 ) -> DataFrame:
-    """user_id, cluster and squared distance to the nearest of `centers`, plus `keep` columns."""
+    """user_id, cluster and squared distance to the nearest of `centers`, plus `keep` columns.
+
+    Ties go to the lowest cluster.
+    """
     extra = [c for c in (keep or []) if c not in ("user_id", "cluster", "distance")]
-    best = nearest_center(columns, centers)
-    return scaled.select(
-        "user_id",
-        best["cluster"].cast("int").alias("cluster"),
-        best["distance"].alias("distance"),
-        *extra,
-    )
+    need = ["user_id", *[c for c in columns if c not in extra], *extra]
+    source = scaled.select(*need)
+    types = dict(source.dtypes)
+    schema = ", ".join(["user_id bigint", "cluster int", "distance double", *[f"`{c}` {types[c]}" for c in extra]])
+    c_array = np.asarray(centers, dtype="float64")
+    nearest = _nearest_kernel()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            best, dist = nearest(batch[columns].to_numpy(dtype="float64"), c_array)
+            out = pd.DataFrame({"user_id": batch["user_id"], "cluster": best.astype("int32"), "distance": dist})
+            for c in extra:
+                out[c] = batch[c]
+            yield out
+
+    return source.mapInPandas(run, schema)
 
 
 def reference_centers(scaled: DataFrame, k: int, columns: list[str] = Z_COLUMNS) -> list[list[float]]:
@@ -124,49 +162,35 @@ def cluster_stats(assigned: DataFrame, columns: list[str] = Z_COLUMNS) -> Cluste
 
 
 def silhouette_values(assigned: DataFrame, stats: ClusterStats, columns: list[str] = Z_COLUMNS) -> DataFrame:
-    """Adds the per-row silhouette `s` (0 for a singleton cluster).
+    """user_id, cluster and the row's silhouette `s` (0 for a singleton cluster).
 
     Null for every row when fewer than two clusters are non-empty.
     """
     clusters = sorted(stats.sizes)
     if len(clusters) < 2:
-        return assigned.withColumn("s", F.lit(None).cast("double"))
-    table = literal_value(
-        [
-            {"cluster": c, "mean": [float(v) for v in stats.means[c]], "mean_norm": float(stats.mean_norms[c]), "size": stats.sizes[c]}
-            for c in clusters
-        ],
-        "array<struct<cluster:int,mean:array<double>,mean_norm:double,size:bigint>>",
-    )
-    row = vector(columns)
-    # Mean squared distance from the row to each cluster: x.x - 2 x.mean + mean(y.y).
-    with_dist = assigned.withColumn("_row", row).withColumn(
-        "_d",
-        F.transform(
-            table,
-            lambda e: F.struct(
-                e["cluster"].alias("cluster"),
-                e["size"].alias("size"),
-                (dot(F.col("_row"), F.col("_row")) - F.lit(2.0) * dot(F.col("_row"), e["mean"]) + e["mean_norm"]).alias("d"),
-            ),
-        ),
-    )
-    own = F.filter(F.col("_d"), lambda e: e["cluster"] == F.col("cluster"))[0]
-    others = F.transform(F.filter(F.col("_d"), lambda e: e["cluster"] != F.col("cluster")), lambda e: e["d"])
-    size = own["size"]
-    a = F.when(size > 1, own["d"] * size / (size - F.lit(1)))
-    b = F.array_min(others)
-    s = (
-        F.when(size <= 1, F.lit(0.0))
-        .when(F.greatest(F.col("_a"), F.col("_b")) <= 0.0, F.lit(0.0))
-        .otherwise((F.col("_b") - F.col("_a")) / F.greatest(F.col("_a"), F.col("_b")))
-    )
-    return (
-        with_dist.withColumn("_a", a)
-        .withColumn("_b", b)
-        .withColumn("s", F.when(size <= 1, F.lit(0.0)).otherwise(s))
-        .drop("_row", "_d", "_a", "_b")
-    )
+        return assigned.select("user_id", "cluster", F.lit(None).cast("double").alias("s"))
+    position = {c: i for i, c in enumerate(clusters)}
+    means = np.asarray([stats.means[c] for c in clusters], dtype="float64")
+    mean_norms = np.asarray([stats.mean_norms[c] for c in clusters], dtype="float64")
+    sizes = np.asarray([stats.sizes[c] for c in clusters], dtype="float64")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x = batch[columns].to_numpy(dtype="float64")
+            own = batch["cluster"].map(position).to_numpy(dtype="int64")
+            rows = np.arange(len(own))
+            # Mean squared distance to every cluster: x.x - 2 x.mean + mean(y.y).
+            d = (x * x).sum(axis=1)[:, None] - 2.0 * (x @ means.T) + mean_norms[None, :]
+            n = sizes[own]
+            a = np.where(n > 1, d[rows, own] * n / np.maximum(n - 1, 1), 0.0)
+            d[rows, own] = np.inf
+            b = d.min(axis=1)
+            top = np.maximum(a, b)
+            s = np.where((n <= 1) | (top <= 0), 0.0, (b - a) / np.where(top > 0, top, 1.0))
+            yield pd.DataFrame({"user_id": batch["user_id"], "cluster": batch["cluster"], "s": s})
+
+    source = assigned.select("user_id", "cluster", *columns)
+    return source.mapInPandas(run, "user_id bigint, cluster int, s double")
 
 
 def silhouette_score(assigned: DataFrame, columns: list[str] = Z_COLUMNS, stats: ClusterStats | None = None) -> tuple[int, float | None]:
@@ -221,31 +245,36 @@ def lloyd_kmeans(
     centers = {k: [list(c) for c in v] for k, v in initial.items()}
     rounds = {k: 0 for k in initial}
     active = [k for k in initial if centers[k]]
-    sums = [F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)]]
-    row = vector(columns)
+    dims = len(columns)
+    source = scaled.select(*columns)
+    schema = "k int, cluster int, n bigint, sums array<double>"
+    nearest = _nearest_kernel()
     for r in range(1, max_rounds + 1):
         if not active:
             break
-        table = literal_value(
-            [{"k": k, "cluster": c, "center": centers[k][c]} for k in active for c in range(len(centers[k]))],
-            "array<struct<k:int,cluster:int,center:array<double>>>",
-        )
-        # For every running k, the (distance, k, cluster) of each center; the
-        # nearest per k is the minimum over that k's entries.
-        scored = F.transform(
-            table,
-            lambda e: F.struct(
-                e["k"].alias("k"), squared_distance_between(row, e["center"]).alias("distance"), e["cluster"].alias("cluster")
-            ),
-        )
-        nearest = F.transform(
-            F.array(*[F.lit(k) for k in active]),
-            lambda k: F.array_min(F.filter(scored, lambda e: e["k"] == k)),
-        )
+        current = {k: np.asarray(centers[k], dtype="float64") for k in active}
+
+        def partial_sums(batches: Iterator[pd.DataFrame], current=current) -> Iterator[pd.DataFrame]:
+            acc = {k: (np.zeros(len(c)), np.zeros((len(c), dims))) for k, c in current.items()}
+            for batch in batches:
+                x = batch[columns].to_numpy(dtype="float64")
+                for k, c in current.items():
+                    best, _ = nearest(x, c)
+                    counts, sums = acc[k]
+                    np.add.at(counts, best, 1)
+                    np.add.at(sums, best, x)
+            out = [
+                (k, c, int(counts[c]), sums[c].tolist())
+                for k, (counts, sums) in acc.items()
+                for c in range(len(counts))
+                if counts[c] > 0
+            ]
+            yield pd.DataFrame(out, columns=["k", "cluster", "n", "sums"])
+
         rows = (
-            scaled.select(F.explode(nearest).alias("_t"), *columns)
-            .groupBy(F.col("_t.k").alias("k"), F.col("_t.cluster").alias("cluster"))
-            .agg(*sums)
+            source.mapInPandas(partial_sums, schema)
+            .groupBy("k", "cluster")
+            .agg(F.sum("n").alias("_n"), *[F.sum(F.col("sums")[i]).alias(f"_s{i}") for i in range(dims)])
             .collect()
         )
         moved = {k: 0.0 for k in active}
