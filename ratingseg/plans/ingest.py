@@ -20,40 +20,47 @@ RATING_RESULT = ["line_no", "user_id", "movie_id", "rating", "rated_at", "accept
 USER_RESULT = ["line_no", "user_id", "gender", "age", "occupation", "zip_code", "accepted"]
 
 
-def _write_split(parsed: DataFrame, out: str) -> tuple[str, str]:
-    typed_path, quarantine_path = f"{out}/typed", f"{out}/quarantine"
-    parsed.where("accepted").drop("accepted", "line").write.mode("overwrite").parquet(typed_path)
-    lines.rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
-    return typed_path, quarantine_path
-
-
-def _read_split(spark: SparkSession, typed_path: str, quarantine_path: str, columns: list[str]) -> DataFrame:
-    typed = spark.read.parquet(typed_path).withColumn("accepted", F.lit(True))
-    rejected = spark.read.parquet(quarantine_path).select(
+def _write_split(parsed: DataFrame, out: str) -> str:
+    """One pass over the lines: accepted rows land in out/status=typed, rejected lines in out/status=quarantine.
+
+    Typed rows carry no line text; quarantined rows carry only line_no and
+    the text.  Returns the DDL schema of the written rows.
+    """
+    status = F.when(F.col("accepted"), F.lit("typed")).otherwise(F.lit("quarantine"))
+    typed_cols = [c for c in parsed.columns if c not in ("accepted", "line", "line_no")]
+    row = parsed.select(
         "line_no",
-        *[F.lit(None).cast(dict(typed.dtypes)[c]).alias(c) for c in columns if c not in ("line_no", "accepted")],
-        F.lit(False).alias("accepted"),
+        *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in typed_cols],
+        F.when(~F.col("accepted"), F.col("line")).alias("line"),
+        status.alias("status"),
     )
-    return typed.select(*columns).unionByName(rejected.select(*columns))
+    row.write.mode("overwrite").partitionBy("status").parquet(out)
+    return ", ".join(f"`{c}` {t}" for c, t in row.dtypes)
+
+
+def _read_split(spark: SparkSession, out: str, schema: str, columns: list[str]) -> DataFrame:
+    """The parse result read back from the typed rows and the quarantine."""
+    stored = spark.read.schema(schema).parquet(out)
+    return stored.select(*[c for c in columns if c != "accepted"], (F.col("status") == "typed").alias("accepted"))
 
 
 def ingest_rating_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     parsed = lines.parse_rating_lines(read_table(spark, folder, "rating_lines"), keep_line=True)
-    typed, quarantine = _write_split(parsed, out or scratch_path(spark, "rating-lines"))
-    return _read_split(spark, typed, quarantine, RATING_RESULT)
+    out = out or scratch_path(spark, "rating-lines")
+    return _read_split(spark, out, _write_split(parsed, out), RATING_RESULT)
 
 
 def ingest_user_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     parsed = lines.parse_user_lines(read_table(spark, folder, "user_lines"), keep_line=True)
-    typed, quarantine = _write_split(parsed, out or scratch_path(spark, "user-lines"))
-    return _read_split(spark, typed, quarantine, USER_RESULT)
+    out = out or scratch_path(spark, "user-lines")
+    return _read_split(spark, out, _write_split(parsed, out), USER_RESULT)
 
 
 def ingest_movie_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     parsed = lines.parse_movie_lines(read_table(spark, folder, "movie_lines"), keep_line=True)
     columns = [c for c in parsed.columns if c != "line"]
-    typed, quarantine = _write_split(parsed, out or scratch_path(spark, "movie-lines"))
-    return _read_split(spark, typed, quarantine, columns)
+    out = out or scratch_path(spark, "movie-lines")
+    return _read_split(spark, out, _write_split(parsed, out), columns)
 
 
 def parsed_coloncolon_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

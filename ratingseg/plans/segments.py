@@ -38,15 +38,18 @@ class PreparedFeatures:
 
 
 def prepare_from_features(feature_table: DataFrame) -> PreparedFeatures:
-    """Drop incomplete users, fit the scaler, standardise and checkpoint."""
-    kept = features.complete_rows(feature_table, FEATURE_COLUMNS, "skip")
-    kept = reliable_checkpoint(kept)
-    skipped = features.incomplete_feature_count(feature_table)
+    """Checkpoint the feature table, drop incomplete users, fit the scaler and standardise.
+
+    The feature table is computed once (the checkpoint); the skipped count,
+    the scaler fit and every later pass read the checkpoint files.
+    """
+    stored = reliable_checkpoint(feature_table)
+    skipped = features.incomplete_feature_count(stored)
     if skipped:
         log.info("left out %d users with a null feature", skipped)
+    kept = features.complete_rows(stored, FEATURE_COLUMNS, "skip")
     scaler = fit_scaler(kept, FEATURE_COLUMNS)
-    scaled = reliable_checkpoint(scaler.transform(kept, keep_raw=True))
-    return PreparedFeatures(feature_table, scaled, scaler, skipped)
+    return PreparedFeatures(stored, scaler.transform(kept, keep_raw=True), scaler, skipped)
 
 
 def prepare_features(spark: SparkSession, folder: str) -> PreparedFeatures:
