@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratingseg.functions.joins import broadcast_if_small
 from ratingseg.operators.catalog import distinct_keys
+from ratingseg.operators.upsert import latest_order
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -39,7 +40,7 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("num_rows"),
             F.count_distinct("rating").alias("num_values"),
-            F.max(F.struct("rated_at", "rating")).alias("_latest"),
+            F.max(latest_order()).alias("_latest"),
         )
         .where(F.col("num_rows") >= 2)
         .select("user_id", "movie_id", "num_rows", "num_values", F.col("_latest.rating").alias("latest_rating"))

@@ -23,12 +23,17 @@ KEY = ["user_id", "movie_id"]
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
 
+def latest_order():
+    """Ordering struct of a rating row: later first, then a present rating, then the greater rating."""
+    return F.struct("rated_at", F.col("rating").isNotNull().alias("has_rating"), "rating")
+
+
 def latest_per_pair(ratings: DataFrame) -> DataFrame:
     """One row per non-null (user_id, movie_id): the latest rating."""
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .groupBy(*KEY)
-        .agg(F.max(F.struct("rated_at", "rating")).alias("_latest"))
+        .agg(F.max(latest_order()).alias("_latest"))
         .select(*KEY, F.col("_latest.rating").alias("rating"), F.col("_latest.rated_at").alias("rated_at"))
     )
 

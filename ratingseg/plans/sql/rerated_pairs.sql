@@ -1,3 +1,3 @@
 SELECT user_id, movie_id, count(*) AS num_rows, count(DISTINCT rating) AS num_values,
-    arg_max(rating, (rated_at, coalesce(rating, -1e308), rating IS NOT NULL)) AS latest_rating
+    first(rating ORDER BY rated_at DESC, rating DESC NULLS LAST) AS latest_rating
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY user_id, movie_id HAVING count(*) >= 2

@@ -1,2 +1,2 @@
-SELECT user_id, movie_id, arg_max(rating, (rated_at, coalesce(rating, -1e308), rating IS NOT NULL)) AS rating, max(rated_at) AS rated_at
+SELECT user_id, movie_id, first(rating ORDER BY rated_at DESC, rating DESC NULLS LAST) AS rating, max(rated_at) AS rated_at
 FROM ratings WHERE movie_id IS NOT NULL GROUP BY user_id, movie_id
