@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
-    """Add a 1-based position of each row in the total order `order`.
+def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> tuple[DataFrame, int]:
+    """Add a 1-based position of each row in the total order `order`; also return the row count.
 
     The order must be total (no ties) for the result to be deterministic.
     """
@@ -30,10 +30,10 @@ def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") ->
         offsets[row["_part"]] = (running, row["lo"])
         running += row["n"]
     if not offsets:
-        return ordered.drop("_part", "_mono").withColumn(name, F.lit(None).cast("long"))
+        return ordered.drop("_part", "_mono").withColumn(name, F.lit(None).cast("long")), 0
     offset = F.lit(None).cast("long")
     first_id = F.lit(None).cast("long")
     for part, (before, lo) in offsets.items():
         offset = F.when(F.col("_part") == part, F.lit(before)).otherwise(offset)
         first_id = F.when(F.col("_part") == part, F.lit(lo)).otherwise(first_id)
-    return ordered.withColumn(name, offset + (F.col("_mono") - first_id) + 1).drop("_part", "_mono")
+    return ordered.withColumn(name, offset + (F.col("_mono") - first_id) + 1).drop("_part", "_mono"), running

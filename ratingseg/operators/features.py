@@ -97,9 +97,9 @@ def occupation_labels(usable: DataFrame, column: str = "occupation") -> tuple[Da
         .groupBy(column)
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    ranked = with_global_rank(counts, [F.col("_n").desc(), F.col(column).asc()], "_pos")
+    ranked, n_labels = with_global_rank(counts, [F.col("_n").desc(), F.col(column).asc()], "_pos")
     labels = ranked.select(column, (F.col("_pos") - 1).cast("double").alias(f"{column}_idx"))
-    return labels, labels.count()
+    return labels, n_labels
 
 
 def index_occupation(users: DataFrame) -> DataFrame:
