@@ -16,66 +16,19 @@ never forms pairs of users.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator
+from functools import reduce
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratingseg.operators.scaling import Z_COLUMNS
 
 
-def vector(columns: list[str]) -> Column:
-    """The row's feature columns as one array<double>."""
-    return F.array(*[F.col(c).cast("double") for c in columns])
-
-
-def literal_value(value, schema: str) -> Column:
-    """A constant of a nested type, built from JSON in one call and folded by the optimizer."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
-def literal_vector(values: list[float]) -> Column:
-    return literal_value([float(v) for v in values], "array<double>")
-
-
-def squared_distance_between(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equally long arrays, summed in index order."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, t: acc + t)
-
-
-def dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, t: acc + t)
-
-
-def squared_distance(columns: list[str], center: list[float]) -> Column:
-    """Squared Euclidean distance between the row's `columns` and a fixed point."""
-    return squared_distance_between(vector(columns), literal_vector(center))
-
-
-def nearest_center(columns: list[str], centers: list[list[float]]) -> Column:
-    """Struct (distance, cluster) of the nearest center; ties go to the lowest cluster.
-
-    The centers form one literal array and the distances are array
-    expressions, so the generated code does not grow with k.
-    """
-    table = literal_value(
-        [{"cluster": c, "center": [float(v) for v in center]} for c, center in enumerate(centers)],
-        "array<struct<cluster:int,center:array<double>>>",
-    )
-    row = vector(columns)
-    candidates = F.transform(
-        table,
-        lambda e: F.struct(squared_distance_between(row, e["center"]).alias("distance"), e["cluster"].alias("cluster")),
-    )
-    return F.array_min(candidates)
-
-
 def _nearest_kernel():
     """The NumPy nearest-center kernel.
 
@@ -145,8 +98,7 @@ class ClusterStats:
 
 def cluster_stats(assigned: DataFrame, columns: list[str] = Z_COLUMNS) -> ClusterStats:
     """Aggregate per-cluster sums (at most k groups reach the driver)."""
-    row = vector(columns)
-    norm = dot(row, row)
+    norm = reduce(lambda a, b: a + b, [F.col(c) * F.col(c) for c in columns])
     rows = (
         assigned.groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("_n"), F.sum(norm).alias("_nn"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)])
@@ -288,8 +240,3 @@ def lloyd_kmeans(
             rounds[k] = r
         active = [k for k in active if moved[k] > tol]
     return {k: LloydResult(centers[k], rounds[k]) for k in initial}
-
-
-def persist(df: DataFrame) -> DataFrame:
-    """Keep a table that several passes read, spilling to disk when memory is short."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)

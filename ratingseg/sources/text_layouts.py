@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratingseg.functions.genres import GENRES
 from ratingseg.sources.lines import genre_flags_from_text
 from ratingseg.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, USERS_SCHEMA
 
@@ -107,5 +106,3 @@ def read_movies_dat(
     )
     return raw.select("movie_id", "title", *genre_flags_from_text(F.col("genres")))
 
-
-MOVIE_FLAG_COLUMNS = list(GENRES)

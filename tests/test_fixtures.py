@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ratingseg.functions.genres import FEATURE_COLUMNS, GENRES
 from ratingseg.operators import clustering, features, profile
