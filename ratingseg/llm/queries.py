@@ -12,6 +12,7 @@ from ratingseg.llm import (
     mixing,
     near_duplicates,
     repeated_lines,
+    repeated_passages,
     sharding,
     surrogates,
     toxicity,
@@ -108,3 +109,11 @@ def join_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Class, equal-text class and number of similar texts of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "text_id", "num_links")
+
+
+def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 200 bytes or more that occur more than once."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
