@@ -43,8 +43,9 @@ class Shingler:
             return np.empty(0, np.uint64)
         if len(self.seen) > self.remember:
             self.seen.clear()
-        for word in set(words) - self.seen.keys():
-            self.seen[word] = xxhash.xxh3_64_intdigest(word)
+        for word in set(words):
+            if word not in self.seen:
+                self.seen[word] = xxhash.xxh3_64_intdigest(word)
         hashes = np.fromiter(map(self.seen.__getitem__, words), np.uint64, len(words))
         width = min(self.width, len(words))
         runs = np.zeros(len(words) - width + 1, np.uint64)
