@@ -87,7 +87,7 @@ def repeated_windows(keys: np.ndarray, counts: np.ndarray, pieces: list[bytes],
     return [part.tobytes() for part in np.split(repeated, np.cumsum(sizes)[:-1])]
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int = 256, text: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int = 4096, text: str = "text") -> DataFrame:
     """Adds `kept` (the remaining bytes), n_bytes, n_removed and n_spans to every document.
 
     Each byte inside a string of `width` bytes that also starts anywhere else,
@@ -143,7 +143,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
         for table in whole_cells(batches):
             keys, counts = table.column("cell").to_numpy(), table.column("n").to_numpy()
             marks = repeated_windows(keys, counts, table.column("piece").to_pylist(), width)
-            yield pa.RecordBatch.from_pydict({"id": table.column("id").combine_chunks(), "marks": pa.array(marks, pa.binary())})
+            told = [(i, m) for i, m in zip(table.column("id").to_pylist(), marks, strict=True) if b"\1" in m]
+            yield pa.RecordBatch.from_pydict({"id": pa.array([i for i, _ in told], pa.int64()), "marks": pa.array([m for _, m in told], pa.binary())})
 
     counted = pieces.groupBy(F.col("key").alias("cell"), "id", "piece").agg(F.count("*").alias("n"))
     compared = counted.where("length(piece) > 0").repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id bigint, marks binary")
@@ -153,17 +154,24 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
         salted_left_join(pieces.select("_row", "id", "start"), marks, "id", F.col("_row"), 4)
         .where("marks is not null")
         .groupBy("_row")
-        .agg(F.collect_set(F.struct("start", "marks")).alias("found"))
+        .agg(
+            F.collect_set(F.when(F.col("marks") == F.lit(b"\1"), F.col("start"))).alias("single"),
+            F.collect_set(F.when(F.col("marks") != F.lit(b"\1"), F.struct("start", "marks"))).alias("found"),
+        )
     )
     repeats = listed.select("_row", "keys0").join(found, "_row", "left")
 
     @F.arrow_udf("struct<n_removed: bigint, n_spans: bigint, kept: binary>")
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
-        for texts, equal, marked in columns:
+        for texts, equal, single, marked in columns:
             out = []
-            for data, keys, marks in zip(texts.to_pylist(), equal.to_pylist(), marked.to_pylist(), strict=True):
+            rows = zip(texts.to_pylist(), equal.to_pylist(), single.to_pylist(), marked.to_pylist(), strict=True)
+            for data, keys, windows, marks in rows:
                 edges = np.zeros(len(data) + 1, np.int64)
+                if windows:
+                    edges[windows] += 1
+                    edges[np.array(windows) + width] -= 1
                 if keys:
                     anchors, _, starts, ends, _ = window_runs(data, width)
                     for i in np.flatnonzero(np.isin(anchors, keys)):
@@ -178,5 +186,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
                 out.append({"n_removed": int(gone.sum()), "n_spans": spans, "kept": np.frombuffer(data, np.uint8)[~gone].tobytes()})
             yield pa.array(out, kind)
 
-    done = docs.join(repeats, "_row", "left").withColumn("_cut", cut(body, "keys0", "found"))
+    done = docs.join(repeats, "_row", "left").withColumn("_cut", cut(body, "keys0", "single", "found"))
     return done.select(*[c for c in docs.columns if c != "_row"], F.octet_length(body).cast("long").alias("n_bytes"), "_cut.*")

@@ -11,7 +11,7 @@ import pytest
 from ratingseg.llm.repeated_passages import remove_repeated_passages
 
 
-@pytest.mark.parametrize("max_group", [256, 2])
+@pytest.mark.parametrize("max_group", [4096, 2])
 def test_repeated_bytes_go(spark, max_group):
     # made-up texts that share passages
     draw = random.Random(2)
