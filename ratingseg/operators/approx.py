@@ -36,9 +36,13 @@ def approx_quantiles(df: DataFrame, column: str, qs: tuple[float, ...] = (0.25,
     )
 
 
-def approx_user_distinct_movies(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per user, the estimated number of distinct non-null movies rated."""
-    return ratings.groupBy("user_id").agg(F.approx_count_distinct("movie_id", rsd).cast("double").alias("movies_est"))
+def approx_user_distinct_movies(ratings: DataFrame) -> DataFrame:
+    """Per user, the number of distinct non-null movies rated.
+
+    Counted exactly: most users rate few movies, so their ids take less room
+    than a sketch, and the count splits by (user, movie).
+    """
+    return ratings.groupBy("user_id").agg(F.count_distinct("movie_id").cast("double").alias("movies_est"))
 
 
 def _misra_gries(column: str, capacity: int):
@@ -66,7 +70,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, capacity: i
     support - 1 / (capacity + 1) never is; estimates are low by at most
     N / (capacity + 1).
     """
-    summaries = df.select(column).mapInPandas(_misra_gries(column, capacity), "item long, count long")
+    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(_misra_gries(column, capacity), "item long, count long")
     merged = summaries.groupBy("item").agg(F.sum("count").alias("est")).persist()
     total = merged.where(F.col("item").isNull()).select("est").first()
     n = int(total["est"]) if total and total["est"] is not None else 0

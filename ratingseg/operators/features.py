@@ -192,3 +192,25 @@ def assemble_features(features: DataFrame, handle_invalid: str = "skip") -> Data
     kept = complete_rows(features, FEATURE_COLUMNS, handle_invalid)
     return kept.select("user_id", F.array(*[F.col(c).cast("double") for c in FEATURE_COLUMNS]).alias("features"))
 
+
+
+def describe_features(table: DataFrame) -> DataFrame:
+    """One row per feature in order: users without it, and mean, deviation, least and greatest value over complete users."""
+    complete = F.lit(True)
+    for c in FEATURE_COLUMNS:
+        complete = complete & F.col(c).isNotNull()
+    stats = table.agg(
+        *[
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(c).alias("feature"),
+                F.count_if(F.col(c).isNull()).alias("num_missing"),
+                F.avg(F.when(complete, F.col(c))).alias("mean"),
+                F.when(F.count_if(complete) == 1, 0.0).otherwise(F.stddev_samp(F.when(complete, F.col(c)))).alias("stddev"),
+                F.min(F.when(complete, F.col(c))).cast("double").alias("min"),
+                F.max(F.when(complete, F.col(c))).cast("double").alias("max"),
+            ).alias(c)
+            for i, c in enumerate(FEATURE_COLUMNS)
+        ]
+    )
+    return stats.select(F.explode(F.array(*FEATURE_COLUMNS)).alias("f")).select("f.*")

@@ -3,7 +3,7 @@
 MLlib's KMeans runs on the executors (parallel k-means++ initialisation,
 then Lloyd iterations that broadcast the k centers and tree-aggregate the
 sums).  Its result depends on how rows are partitioned, so the input is
-hash-partitioned by user_id into a fixed number of partitions and sorted
+hash-partitioned by user_id, into as many partitions as the number of users asks for, and sorted
 within them before fitting; the same data then always gives the same model.
 """
 
@@ -20,11 +20,18 @@ from pyspark.sql import functions as F
 from ratingseg.operators.clustering import assign_clusters, cluster_stats, mark_best, silhouette_score
 from ratingseg.operators.scaling import Z_COLUMNS
 
-DEFAULT_FIT_PARTITIONS = 8
+MIN_FIT_PARTITIONS = 8
+USERS_PER_PARTITION = 100_000
 
 
-def vector_input(scaled: DataFrame, columns: list[str] = Z_COLUMNS, partitions: int = DEFAULT_FIT_PARTITIONS) -> DataFrame:
+def fit_partitions(users: int) -> int:
+    """Partitions for a fit: the same number for the same data, growing with it."""
+    return max(MIN_FIT_PARTITIONS, -(-users // USERS_PER_PARTITION))
+
+
+def vector_input(scaled: DataFrame, columns: list[str] = Z_COLUMNS, partitions: int | None = None) -> DataFrame:
     """user_id and a `features` vector, laid out deterministically and persisted."""
+    partitions = partitions or fit_partitions(scaled.count())
     return (
         scaled.select("user_id", array_to_vector(F.array(*columns)).alias("features"))
         .repartition(partitions, "user_id")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingseg.functions.expressions import exact_mean, gender_flag, round_half_away
+from ratingseg.functions.expressions import exact_mean, gender_flag, round_half_away, utc_day
 from ratingseg.functions.genres import FEATURE_COLUMNS
 from ratingseg.operators.catalog import usable_users
 from ratingseg.operators.scaling import z_name
@@ -24,12 +24,11 @@ def cluster_members(assigned: DataFrame, cluster: int) -> DataFrame:
     return assigned.where(F.col("cluster") == cluster).select("user_id", "cluster")
 
 
-def cluster_users(assigned: DataFrame, features: DataFrame, users: DataFrame) -> DataFrame:
-    """Each assigned user with avg_rating, num_ratings and its stored demographics."""
+def cluster_users(assigned: DataFrame, users: DataFrame) -> DataFrame:
+    """Each assigned user with its avg_rating, num_ratings and stored demographics."""
     demo = usable_users(users).select("user_id", "age", "gender", "occupation", "zip_code")
     return (
-        assigned.select("user_id", "cluster")
-        .join(features.select("user_id", "avg_rating", "num_ratings"), "user_id", "left")
+        assigned.select("user_id", "cluster", "avg_rating", "num_ratings")
         .join(demo, "user_id", "left")
         .select("user_id", "cluster", "avg_rating", "num_ratings", "age", "gender", "occupation", "zip_code")
     )
@@ -104,3 +103,42 @@ def cluster_exemplars(assigned: DataFrame, n: int = 3) -> DataFrame:
         .where(F.col("rank") <= n)
         .select("cluster", "rank", "user_id", "distance")
     )
+
+
+def cluster_feature_contrast(assigned: DataFrame) -> DataFrame:
+    """Per cluster and feature: mean of its members and of all users, and the difference in standardised units.
+
+    `assigned` has cluster, the raw features and their z columns.
+    """
+    columns = FEATURE_COLUMNS + [z_name(c) for c in FEATURE_COLUMNS]
+    # one row per cluster, then per feature
+    sums = assigned.groupBy("cluster").agg(F.count("*").alias("n"), *[F.sum(c).alias(c) for c in columns])
+    long = sums.select(
+        "cluster", "n", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("raw"), F.col(z_name(c)).alias("z")) for c in FEATURE_COLUMNS])).alias("f")
+    ).select("cluster", "n", "f.*")
+    everyone = Window.partitionBy("feature")
+    users = F.sum("n").over(everyone)
+    return long.select(
+        "cluster",
+        "feature",
+        (F.col("raw") / F.col("n")).alias("cluster_mean"),
+        (F.sum("raw").over(everyone) / users).alias("overall_mean"),
+        (F.col("z") / F.col("n") - F.sum("z").over(everyone) / users).alias("contrast"),
+    )
+
+
+def rating_drift(assigned: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Ratings rows and mean rating per cluster and UTC month.
+
+    Ratings are summed per user and month first, so a very active user is a
+    few rows in the join.
+    """
+    month = F.date_format(utc_day(F.col("rated_at")), "yyyy-MM").alias("month")
+    monthly = ratings.groupBy("user_id", month).agg(
+        F.count("*").alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")
+    )
+    return (
+        monthly.join(assigned.select("user_id", "cluster"), "user_id")
+        .groupBy("cluster", "month")
+        .agg(F.sum("n").alias("num_rows"), F.try_divide(F.sum("total"), F.sum("rated")).alias("avg_rating"))
+    )

@@ -76,7 +76,7 @@ def segment_users(
     assigned = reliable_checkpoint(
         clustering.assign_clusters(prepared.scaled, centers, Z_COLUMNS, keep=["avg_rating", "num_ratings"])
     )
-    members = report.cluster_users(assigned, assigned, users)
+    members = report.cluster_users(assigned, users)
     reports = profile_reports(ratings, users)
     reports.update(
         {

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingseg.functions.genres import FEATURE_COLUMNS
-from ratingseg.functions.storage import reliable_checkpoint
+from ratingseg.functions.storage import scratch_path
 from ratingseg.operators import clustering, features, kmeans_fit, report
 from ratingseg.operators.scaling import Z_COLUMNS, ScalerModel, fit_scaler, standardized_long
-from ratingseg.sources.tables import read_core_tables, read_users
+from ratingseg.sources.tables import read_core_tables, read_table, read_users
 
 log = logging.getLogger(__name__)
 
@@ -37,13 +37,23 @@ class PreparedFeatures:
     skipped: int              # users left out for a null feature
 
 
+def store_features(feature_table: DataFrame, path: str | None = None) -> DataFrame:
+    """The feature table written once as Parquet, with the ordered feature names beside it, and read back."""
+    spark = feature_table.sparkSession
+    path = path or scratch_path(spark, "user-features")
+    feature_table.write.parquet(f"{path}/features")
+    names = spark.range(1).select(F.posexplode(F.array(*map(F.lit, FEATURE_COLUMNS))).alias("position", "feature"))
+    names.select((F.col("position") + 1).alias("position"), "feature").write.parquet(f"{path}/feature_names")
+    return spark.read.schema(feature_table.schema).parquet(f"{path}/features")
+
+
 def prepare_from_features(feature_table: DataFrame) -> PreparedFeatures:
-    """Checkpoint the feature table, drop incomplete users, fit the scaler and standardise.
+    """Store the feature table, drop incomplete users, fit the scaler and standardise.
 
-    The feature table is computed once (the checkpoint); the skipped count,
-    the scaler fit and every later pass read the checkpoint files.
+    The feature table is computed once; the skipped count,
+    the scaler fit and every later pass read the stored files.
     """
-    stored = reliable_checkpoint(feature_table)
+    stored = store_features(feature_table)
     skipped = features.incomplete_feature_count(stored)
     if skipped:
         log.info("left out %d users with a null feature", skipped)
@@ -65,24 +75,28 @@ def reference_assignment(prepared: PreparedFeatures, k: int, keep: list[str] | N
 
 # ------------------------------------------------------------ feature jobs
 
-def build_user_features(spark: SparkSession, folder: str) -> DataFrame:
-    ratings, users, movies = read_core_tables(spark, folder)
-    return features.build_user_features(ratings, users, movies)
+def build_user_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The stored feature table; its feature names lie beside it."""
+    return store_features(features.build_user_features(*read_core_tables(spark, folder)), output)
 
 
 def feature_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
-    return features.feature_preview(build_user_features(spark, folder), n)
+    return features.feature_preview(features.build_user_features(*read_core_tables(spark, folder)), n)
 
 
-def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    table = build_user_features(spark, folder)
+def assemble_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Feature vectors of all complete users; the number of others is written to `skipped_users`."""
+    path = output or scratch_path(spark, "user-features")
+    table = build_user_features(spark, folder, path)
     skipped = features.incomplete_feature_count(table)
-    log.info("assemble_features: %d users skipped for null features", skipped)
+    spark.range(1).select(F.lit(skipped).cast("long").alias("num_skipped")).write.parquet(f"{path}/skipped_users")
     return features.assemble_features(table, "skip")
 
 
-def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+def standardize_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Standardised features; the fitted means and deviations are kept in `scaler` for scoring later users."""
     prepared = prepare_features(spark, folder)
+    prepared.scaler.to_frame(spark).write.parquet(f"{output or scratch_path(spark, 'standardized')}/scaler")
     return standardized_long(prepared.scaled)
 
 
@@ -137,7 +151,7 @@ def cluster_members(spark: SparkSession, folder: str, k: int = 5, cluster: int =
 def _cluster_users(spark: SparkSession, folder: str, k: int) -> DataFrame:
     prepared = prepare_features(spark, folder)
     assigned = reference_assignment(prepared, k, keep=["avg_rating", "num_ratings"])
-    return report.cluster_users(assigned, assigned, read_users(spark, folder))
+    return report.cluster_users(assigned, read_users(spark, folder))
 
 
 def cluster_users(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -218,3 +232,23 @@ def kmeans_restarts(spark: SparkSession, folder: str, k: int = 5, seeds: tuple[i
     first_best = next(s for s, c in results if c == best_cost)
     rows = [(k, s, c, s == first_best) for s, c in results]
     return spark.createDataFrame(rows, "k int, seed int, cost double, is_best boolean")
+
+
+def cluster_feature_contrast(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """How far each cluster's mean lies from all users' mean, per feature, to name segments."""
+    assigned = reference_assignment(prepare_features(spark, folder), k, keep=FEATURE_COLUMNS + Z_COLUMNS)
+    return report.cluster_feature_contrast(assigned)
+
+
+def rating_drift_by_segment(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Ratings rows and mean rating per segment and month."""
+    assigned = reference_assignment(prepare_features(spark, folder), k)
+    return report.rating_drift(assigned, read_table(spark, folder, "ratings"))
+
+
+def feature_list(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The ordered features with their missing values, range and scaling; also written beside the stored feature table."""
+    path = output or scratch_path(spark, "user-features")
+    found = features.describe_features(build_user_features(spark, folder, path))
+    found.write.parquet(f"{path}/feature_list")
+    return spark.read.schema(found.schema).parquet(f"{path}/feature_list")

@@ -9,12 +9,14 @@ u.user, u.item).  Paths may use any Hadoop file system URI.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import PureWindowsPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratingseg.sources import text_layouts as tl
 
-ONE_M_FOLDER_NAMES = ("ml-1m", "ml_1m", "1m")
+# Folders of these names hold '::' files.
+FOLDER_LAYOUTS = {"ml-1m": "1m", "ml_1m": "1m", "1m": "1m"}
 
 # File names of each layout: ratings, users, movies.
 LAYOUT_FILES = {
@@ -33,8 +35,7 @@ class Dataset:
 
 def detect_layout(path: str) -> str:
     """'1m' or '100k' from the name of the folder."""
-    last = path.replace("\\", "/").rstrip("/").split("/")[-1].lower()
-    return "1m" if last in ONE_M_FOLDER_NAMES else "100k"
+    return FOLDER_LAYOUTS.get(PureWindowsPath(path).name.casefold(), "100k")
 
 
 def join_path(base: str, name: str) -> str:

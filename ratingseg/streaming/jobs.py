@@ -41,11 +41,11 @@ class StreamPaths:
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    """New Parquet files of table `name` in `folder` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """New Parquet files of table `name` in `folder` as a stream, whether the table is a file, several files or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
