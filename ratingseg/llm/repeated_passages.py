@@ -11,6 +11,7 @@ the windows themselves, which spread evenly.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,17 +45,23 @@ class Hasher:
         np.cumsum(BYTE_VALUES[np.frombuffer(data, np.uint8)] * Hasher.powers[:size], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        mixed = (self.sums[ends] - self.sums[starts]) * Hasher.inverses[: len(self.sums)][starts]
-        mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-        return mixed ^ (mixed >> np.uint64(29))
+        mixed = self.sums[ends] - self.sums[starts]
+        mixed *= Hasher.inverses[: len(self.sums)][starts]
+        mixed ^= mixed >> np.uint64(31)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(29)
+        return mixed
 
     def every(self, width: int) -> np.ndarray:
         """Hashes of all substrings of `width` bytes."""
         return self(slice(0, len(self.sums) - width), slice(width, None))
 
 
-def window_runs(data: bytes, width: int) -> tuple[np.ndarray, ...]:
-    """Neighbouring windows with one anchor: (anchor, hash of the whole run, first window, next after the last, anchor's places)."""
+def window_runs(data: bytes, width: int, count_places: bool = False) -> tuple[np.ndarray, ...]:
+    """Neighbouring windows with one anchor: (anchor, hash of the whole run, first window, next after the last, anchor's places).
+
+    The places are all 1 unless they are asked for.
+    """
     if len(data) < width:
         return tuple(np.empty(0, np.int64) for _ in range(5))
     hasher = Hasher(data)
@@ -68,23 +75,40 @@ def window_runs(data: bytes, width: int) -> tuple[np.ndarray, ...]:
     ends = np.append(starts[1:], len(least))
     chosen = least[starts]
     # a run in which the anchor has two places may hold the same window twice
-    places = [np.count_nonzero(short[a : b - 1 + anchors] == k) for a, b, k in zip(starts.tolist(), ends.tolist(), chosen, strict=True)]
-    return chosen.view(np.int64), hasher(starts, ends - 1 + width).view(np.int64), starts, ends, np.array(places, np.int64)
+    places = np.ones(len(starts), np.int64)
+    low = np.sort(short[short <= chosen.max()]) if count_places else short[:0]
+    twice = low[1:][low[1:] == low[:-1]]
+    for i in np.flatnonzero(np.isin(chosen, twice)) if len(twice) else ():
+        places[i] = np.count_nonzero(short[starts[i] : ends[i] - 1 + anchors] == chosen[i])
+    return chosen.view(np.int64), hasher(starts, ends - 1 + width).view(np.int64), starts, ends, places
+
+
+def hash_windows(pieces: list[bytes], sizes: np.ndarray, width: int, block: int = 1 << 20) -> np.ndarray:
+    """Hashes of all windows of all pieces, in order; `sizes` has the windows of each piece."""
+    blocks = np.cumsum(sizes + width - 1) // block
+    cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(pieces)]
+    found = [np.empty(0, np.uint64)]
+    for first, last in itertools.pairwise(cuts):
+        # pieces are hashed joined, and windows that reach from one into the next are left out
+        own = sizes[first:last]
+        skipped = np.repeat(np.arange(len(own)) * (width - 1), own)
+        found.append(Hasher(b"".join(pieces[first:last])).every(width)[np.arange(len(skipped)) + skipped])
+    return np.concatenate(found)
 
 
 def repeated_windows(keys: np.ndarray, counts: np.ndarray, pieces: list[bytes], width: int) -> list[bytes]:
     """For each piece, a byte per window: 1 if the window occurs twice or more among the pieces of its key."""
-    hashes = [Hasher(p).every(width) for p in pieces]
-    sizes = [len(h) for h in hashes]
-    windows = np.empty(sum(sizes), [("key", np.int64), ("hash", np.uint64)])
-    windows["key"], windows["hash"] = np.repeat(keys, sizes), np.concatenate([*hashes, np.empty(0, np.uint64)])
-    order = np.lexsort((windows["hash"], windows["key"]))
-    ranked = windows[order]
-    group = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])]) if len(ranked) else np.empty(0, int)
-    seen = np.bincount(group, np.repeat(counts, sizes)[order])
-    repeated = np.zeros(len(ranked), np.uint8)
-    repeated[order] = seen[group] > 1
-    return [part.tobytes() for part in np.split(repeated, np.cumsum(sizes)[:-1])]
+    sizes = np.array([len(p) - width + 1 for p in pieces], np.int64)
+    hashes, owner = hash_windows(pieces, sizes, width), np.repeat(np.arange(len(pieces)), sizes)
+    order = np.argsort(hashes)
+    ranked = hashes[order]
+    twins = np.flatnonzero(ranked[1:] == ranked[:-1])
+    left, right = order[twins], order[twins + 1]
+    same = keys[owner[left]] == keys[owner[right]]
+    repeated = np.repeat((counts > 1).astype(np.uint8), sizes)
+    repeated[left[same]] = repeated[right[same]] = 1
+    marks, ends = repeated.tobytes(), np.cumsum(sizes)
+    return [marks[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int = 4096, text: str = "text") -> DataFrame:
@@ -104,7 +128,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
     @F.arrow_udf("array<struct<key: bigint, digest: bigint, places: bigint>>")
     def runs_of(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [window_runs(t, width) for t in batch.to_pylist()]
+            found = [window_runs(t, width, count_places=True) for t in batch.to_pylist()]
             columns = [pa.array(np.concatenate([f[i] for f in found] or [[]]), pa.int64()) for i in (0, 1, 4)]
             values = pa.StructArray.from_arrays(columns, ["key", "digest", "places"])
             yield pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(f[0]) for f in found)]), pa.int32()), values)
