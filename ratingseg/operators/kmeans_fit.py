@@ -78,7 +78,8 @@ def k_sweep(
     the fit's training cost.  The best k has the highest silhouette (first
     listed on ties); cost plays no part.
     """
-    vectors = vectors if vectors is not None else vector_input(scaled, columns)
+    own = vector_input(scaled, columns) if vectors is None else None
+    vectors = own if vectors is None else vectors
     entries = []
     for k in ks:
         model = kmeans_fit(vectors, k, seed, max_iter, tol)
@@ -86,6 +87,8 @@ def k_sweep(
         stats = cluster_stats(assigned, columns)
         n, sil = silhouette_score(assigned, columns, stats)
         entries.append(SweepEntry(k, model, n, sil, float(model.summary.trainingCost)))
+    if own is not None:
+        own.unpersist()
     marked = mark_best([{"silhouette": e.silhouette} for e in entries])
     for e, m in zip(entries, marked):
         e.is_best = m["is_best"]

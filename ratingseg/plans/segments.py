@@ -53,7 +53,11 @@ def prepare_from_features(feature_table: DataFrame) -> PreparedFeatures:
     The feature table is computed once; the skipped count,
     the scaler fit and every later pass read the stored files.
     """
-    stored = store_features(feature_table)
+    return prepare_stored(store_features(feature_table))
+
+
+def prepare_stored(stored: DataFrame) -> PreparedFeatures:
+    """The same for a feature table that is already stored."""
     skipped = features.incomplete_feature_count(stored)
     if skipped:
         log.info("left out %d users with a null feature", skipped)
