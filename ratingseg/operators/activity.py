@@ -106,13 +106,14 @@ def top_movies_by_ratings(ratings: DataFrame, movies: DataFrame, n: int = 20) ->
     top = counts.orderBy(F.col("num_ratings").desc(), F.col("movie_id").asc()).limit(n)
     lo, hi = F.min(F.struct("title")), F.max(F.struct("title"))
     titles = (
-        movies.join(F.broadcast(top.select("movie_id")), "movie_id", "left_semi")
-        .groupBy("movie_id")
+        movies.select("movie_id", "title")
+        .join(F.broadcast(top), "movie_id")
+        .groupBy(*top.columns)
         .agg(lo.alias("_lo"), hi.alias("_hi"))
-        .select("movie_id", F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo.title")).alias("title"))
+        .withColumn("title", F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo.title")))
     )
     order = Window.orderBy(F.col("num_ratings").desc(), F.col("movie_id").asc())
-    return top.join(F.broadcast(titles), "movie_id", "left").select(
+    return titles.select(
         F.row_number().over(order).cast("int").alias("rank"), "movie_id", "title", "num_ratings", "avg_rating"
     )
 

@@ -113,7 +113,7 @@ def quarantine_ratings(
     return flagged.select(*RATING_COLUMNS, reason.alias("reason"))
 
 
-def write_quarantine_split(flagged: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to a clean ratings table and flagged rows, with reason, to a quarantine."""
-    flagged.where(F.col("reason").isNull()).select(*RATING_COLUMNS).write.mode("overwrite").parquet(clean_path)
-    flagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+def write_quarantine_split(flagged: DataFrame, out: str) -> None:
+    """Write valid rows to `out`/status=clean and flagged rows, with reason, to `out`/status=quarantine, in one pass."""
+    status = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    flagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)

@@ -109,10 +109,8 @@ def quarantine_ratings(spark: SparkSession, folder: str, out: str | None = None)
     """Validate ratings, write the clean table and the quarantine, and return both read back."""
     flagged = quality.quarantine_ratings(*read_core_tables(spark, folder))
     out = out or scratch_path(spark, "quarantine-ratings")
-    clean_path, quarantine_path = f"{out}/clean", f"{out}/quarantine"
-    quality.write_quarantine_split(flagged, clean_path, quarantine_path)
-    clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(quarantine_path))
+    quality.write_quarantine_split(flagged, out)
+    return spark.read.schema(flagged.schema).parquet(out).select(*flagged.columns)
 
 
 def approx_dataset_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ratingseg.operators import approx, features, upsert
+from ratingseg.operators import activity, approx, features, upsert
 from ratingseg.sources.tables import read_core_tables, read_ratings
 from ratingseg.streaming import jobs
 
@@ -83,3 +83,9 @@ def test_feature_plan_scans_ratings_once_without_python(spark, sf001):
     plan = features.build_user_features(ratings, users, movies)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ratings.parquet") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
+
+
+def test_top_movies_read_ratings_once(spark, sf0001):
+    ratings, _, movies = read_core_tables(spark, sf0001)
+    plan = activity.top_movies_by_ratings(ratings, movies)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ratings.parquet") == 1
