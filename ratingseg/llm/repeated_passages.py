@@ -5,14 +5,17 @@ short substrings, its anchor.  Equal windows have equal anchors, and about 90
 neighbouring windows share one, so only one row per run of them is shuffled.
 Runs whose anchor occurs once hold no repeat.  Runs that are equal as a whole
 are repeats throughout.  The windows of the rest are compared within groups of
-one anchor; an anchor too frequent for one task is replaced by the hashes of
-the windows themselves, which spread evenly.
+one anchor.  Where an anchor is too frequent for one task, as inside a passage
+that many documents quote, its runs are cut into groups of up to 13 windows
+that meet by the bytes all of them share, their core.  Equal groups count as
+one, so most cores are settled at once; only where different groups share a
+core, near the ends of the passage, are their windows counted one by one.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,8 @@ from ratingseg.llm.near_duplicates import whole_cells
 from ratingseg.llm.tables import salted_left_join, save, text_of, without
 
 ANCHOR = 20
+#: Windows that share a core: about the root of the windows that share an anchor.
+GROUP = 13
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 
@@ -83,6 +88,29 @@ def window_runs(data: bytes, width: int, count_places: bool = False) -> tuple[np
     return chosen.view(np.int64), hasher(starts, ends - 1 + width).view(np.int64), starts, ends, places
 
 
+def window_groups(hasher: Hasher, short: np.ndarray, anchor: int, start: int, end: int, width: int) -> Iterable[dict]:
+    """The windows `start` to `end` of one anchor in groups that share a core.
+
+    A window's group follows from the distance to its first anchor, so equal
+    windows have equal cores wherever they stand.  A group that recurs within the
+    run, as in a text that repeats one phrase, is one row with several starts.
+    """
+    places = start + np.flatnonzero(short[start : end + width - ANCHOR] == anchor)
+    windows = np.arange(start, end)
+    first = places[np.searchsorted(places, windows)]
+    core = first - (first - windows) // GROUP * GROUP
+    cuts = np.flatnonzero(np.diff(core, prepend=-1, append=-1))
+    own, begin, stop = core[cuts[:-1]], start + cuts[:-1], start + cuts[1:]
+    keys = hasher(own, own + width - GROUP + 1).view(np.int64)
+    digests = hasher(begin, stop - 1 + width).view(np.int64)
+    hashes = hasher(windows, windows + width).view(np.int64)
+    found = {}
+    for key, digest, a, b in zip(keys.tolist(), digests.tolist(), begin.tolist(), stop.tolist(), strict=True):
+        row = found.setdefault((key, digest), {"key": key, "digest": digest, "starts": [], "windows": hashes[a - start : b - start]})
+        row["starts"].append(a)
+    return found.values()
+
+
 def hash_windows(pieces: list[bytes], sizes: np.ndarray, width: int, block: int = 1 << 20) -> np.ndarray:
     """Hashes of all windows of all pieces, in order; `sizes` has the windows of each piece."""
     blocks = np.cumsum(sizes + width - 1) // block
@@ -142,21 +170,22 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
     listed = listed.groupBy("_row").agg(*[F.collect_set(F.when(F.col("kind") == k, F.col("key"))).alias(f"keys{k}") for k in range(3)])
     listed = save(listed, "repeated-anchors")
 
-    @F.arrow_udf("array<struct<key: bigint, digest: bigint, start: int, piece: binary>>")
+    @F.arrow_udf("array<struct<key: bigint, digest: bigint, starts: array<int>, piece: binary, windows: array<bigint>>>")
     def open_pieces(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        kind = pa.list_(pa.struct([("key", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("piece", pa.binary())]))
+        fields = [("key", pa.int64()), ("digest", pa.int64()), ("starts", pa.list_(pa.int32())), ("piece", pa.binary()), ("windows", pa.list_(pa.int64()))]
         for texts, near, frequent in columns:
             out = []
             for data, some, many in zip(texts.to_pylist(), near.to_pylist(), frequent.to_pylist(), strict=True):
                 some, many, rows = set(some), set(many), []
-                windows = Hasher(data).every(width).view(np.int64) if many else None
+                hasher = Hasher(data) if many else None
+                short = hasher.every(ANCHOR).view(np.int64) if many else None
                 for key, digest, start, end, _ in zip(*(a.tolist() for a in window_runs(data, width)), strict=True):
                     if key in some:
-                        rows.append({"key": key, "digest": digest, "start": start, "piece": data[start : end - 1 + width]})
+                        rows.append({"key": key, "digest": digest, "starts": [start], "piece": data[start : end - 1 + width]})
                     elif key in many:
-                        rows += [{"key": windows[i], "digest": 0, "start": i, "piece": b""} for i in range(start, end)]
+                        rows += window_groups(hasher, short, key, start, end, width)
                 out.append(rows)
-            yield pa.array(out, kind)
+            yield pa.array(out, pa.list_(pa.struct(fields)))
 
     unsettled = listed.where("size(keys1) + size(keys2) > 0")
     pieces = docs.select("_row", body.alias("body")).join(unsettled, "_row")
@@ -170,39 +199,38 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
             told = [(i, m) for i, m in zip(table.column("id").to_pylist(), marks, strict=True) if b"\1" in m]
             yield pa.RecordBatch.from_pydict({"id": pa.array([i for i, _ in told], pa.int64()), "marks": pa.array([m for _, m in told], pa.binary())})
 
-    counted = pieces.groupBy(F.col("key").alias("cell"), "id", "piece").agg(F.count("*").alias("n"))
-    compared = counted.where("length(piece) > 0").repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id bigint, marks binary")
-    single = pieces.where("length(piece) = 0").groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id", F.lit(b"\1").alias("marks"))
-    marks = save(compared.unionByName(single), "passage-marks")
-    found = (
-        salted_left_join(pieces.select("_row", "id", "start"), marks, "id", F.col("_row"), 4)
-        .where("marks is not null")
-        .groupBy("_row")
-        .agg(
-            F.collect_set(F.when(F.col("marks") == F.lit(b"\1"), F.col("start"))).alias("single"),
-            F.collect_set(F.when(F.col("marks") != F.lit(b"\1"), F.struct("start", "marks"))).alias("found"),
-        )
-    )
+    counted = pieces.where("piece is not null").groupBy(F.col("key").alias("cell"), "id", "piece").agg(F.count("*").alias("n"))
+    compared = counted.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "id bigint, marks binary")
+
+    groups = pieces.where("windows is not null").groupBy("key", "id", "windows").agg(F.sum(F.size("starts")).alias("n"))
+    cores = groups.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("n").alias("places")).where("places > 1")
+    groups = save(salted_left_join(groups, cores, "key", F.col("id"), 4).where("places is not null"), "shared-cores")
+    alike = groups.where("kinds = 1").select("id", F.unhex(F.expr("repeat('01', size(windows))")).alias("marks"))
+    single = groups.where("kinds > 1").select("id", "n", F.posexplode("windows").alias("at", "window"))
+    twice = single.groupBy("window").agg(F.sum("n").alias("places")).where("places > 1")
+    single = salted_left_join(single, twice, "window", F.col("id"), 4)
+    flags = F.array_sort(F.collect_list(F.struct("at", F.when(F.col("places") > 1, "01").otherwise("00").alias("flag"))))
+    single = single.groupBy("id").agg(F.unhex(F.array_join(flags["flag"], "")).alias("marks"), F.max("places").alias("most"))
+
+    marks = save(compared.unionByName(alike).unionByName(single.where("most > 1").drop("most")), "passage-marks")
+    found = salted_left_join(pieces.select("_row", "id", "starts"), marks, "id", F.col("_row"), 4).where("marks is not null")
+    found = found.groupBy("_row").agg(F.collect_set(F.struct("starts", "marks")).alias("found"))
     repeats = listed.select("_row", "keys0").join(found, "_row", "left")
 
     @F.arrow_udf("struct<n_removed: bigint, n_spans: bigint, kept: binary>")
-    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def cut(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
-        for texts, equal, single, marked in columns:
+        for texts, equal, found in columns:
             out = []
-            rows = zip(texts.to_pylist(), equal.to_pylist(), single.to_pylist(), marked.to_pylist(), strict=True)
-            for data, keys, windows, marks in rows:
+            for data, keys, marks in zip(texts.to_pylist(), equal.to_pylist(), found.to_pylist(), strict=True):
                 edges = np.zeros(len(data) + 1, np.int64)
-                if windows:
-                    edges[windows] += 1
-                    edges[np.array(windows) + width] -= 1
                 if keys:
                     anchors, _, starts, ends, _ = window_runs(data, width)
                     for i in np.flatnonzero(np.isin(anchors, keys)):
                         edges[starts[i]] += 1
                         edges[ends[i] - 1 + width] -= 1
                 for mark in marks or []:
-                    at = mark["start"] + np.flatnonzero(np.frombuffer(mark["marks"], np.uint8))
+                    at = np.add.outer(mark["starts"], np.flatnonzero(np.frombuffer(mark["marks"], np.uint8)))
                     edges[at] += 1
                     edges[at + width] -= 1
                 gone = np.cumsum(edges)[:-1] > 0
@@ -210,5 +238,5 @@ def remove_repeated_passages(docs: DataFrame, width: int = 200, max_group: int =
                 out.append({"n_removed": int(gone.sum()), "n_spans": spans, "kept": np.frombuffer(data, np.uint8)[~gone].tobytes()})
             yield pa.array(out, kind)
 
-    done = docs.join(repeats, "_row", "left").withColumn("_cut", cut(body, "keys0", "single", "found"))
+    done = docs.join(repeats, "_row", "left").withColumn("_cut", cut(body, "keys0", "found"))
     return done.select(*[c for c in docs.columns if c != "_row"], F.octet_length(body).cast("long").alias("n_bytes"), "_cut.*")
