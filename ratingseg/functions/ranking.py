@@ -8,32 +8,25 @@ the driver) and an offset per partition.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingseg.functions.storage import reliable_checkpoint
+
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> tuple[DataFrame, int]:
     """Add a 1-based position of each row in the total order `order`; also return the row count.
 
     The order must be total (no ties) for the result to be deterministic.
     """
-    ordered = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = reliable_checkpoint(
+        df.orderBy(*order).withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
     )
-    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_mono").alias("lo")).collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets[row["_part"]] = (running, row["lo"])
-        running += row["n"]
-    if not offsets:
-        return ordered.drop("_part", "_mono").withColumn(name, F.lit(None).cast("long")), 0
-    offset = F.lit(None).cast("long")
-    first_id = F.lit(None).cast("long")
-    for part, (before, lo) in offsets.items():
-        offset = F.when(F.col("_part") == part, F.lit(before)).otherwise(offset)
-        first_id = F.when(F.col("_part") == part, F.lit(lo)).otherwise(first_id)
-    return ordered.withColumn(name, offset + (F.col("_mono") - first_id) + 1).drop("_part", "_mono"), running
+    counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_mono").alias("first")).orderBy("_part").collect()
+    offsets, total = [], 0
+    for row in counts:
+        offsets.append((row["_part"], total + 1 - row["first"]))
+        total += row["n"]
+    shifts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_part int, _shift bigint"))
+    ranked = ordered.join(shifts, "_part").withColumn(name, F.col("_mono") + F.col("_shift"))
+    return ranked.drop("_part", "_mono", "_shift"), total

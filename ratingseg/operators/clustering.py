@@ -89,19 +89,21 @@ def wssse(assigned: DataFrame) -> float:
 
 @dataclass
 class ClusterStats:
-    """Per non-empty cluster: size, mean vector and mean squared norm."""
+    """Per non-empty cluster: size, mean vector and mean squared norm; `cost` where distances are known."""
 
     sizes: dict[int, int]
     means: dict[int, list[float]]
     mean_norms: dict[int, float]
+    cost: float | None = None
 
 
 def cluster_stats(assigned: DataFrame, columns: list[str] = Z_COLUMNS) -> ClusterStats:
     """Aggregate per-cluster sums (at most k groups reach the driver)."""
     norm = reduce(lambda a, b: a + b, [F.col(c) * F.col(c) for c in columns])
+    measured = "distance" in assigned.columns
     rows = (
         assigned.groupBy("cluster")
-        .agg(F.count(F.lit(1)).alias("_n"), F.sum(norm).alias("_nn"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)])
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum(norm).alias("_nn"), F.sum("distance" if measured else F.lit(None).cast("double")).alias("_cost"), *[F.sum(c).alias(f"_s{i}") for i, c in enumerate(columns)])
         .collect()
     )
     sizes, means, norms = {}, {}, {}
@@ -110,7 +112,7 @@ def cluster_stats(assigned: DataFrame, columns: list[str] = Z_COLUMNS) -> Cluste
         sizes[c] = n
         means[c] = [r[f"_s{i}"] / n for i in range(len(columns))]
         norms[c] = r["_nn"] / n
-    return ClusterStats(sizes, means, norms)
+    return ClusterStats(sizes, means, norms, sum(r["_cost"] for r in rows) if measured else None)
 
 
 def silhouette_values(assigned: DataFrame, stats: ClusterStats, columns: list[str] = Z_COLUMNS) -> DataFrame:

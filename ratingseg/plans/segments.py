@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +141,7 @@ def select_best_k(spark: SparkSession, folder: str, ks: tuple[int, ...] = (3, 5,
         assigned = reference_assignment(prepared, k, keep=Z_COLUMNS)
         stats = clustering.cluster_stats(assigned)
         n, value = clustering.silhouette_score(assigned, stats=stats)
-        rows.append({"k": k, "num_clusters": n, "silhouette": value, "cost": clustering.wssse(assigned)})
+        rows.append({"k": k, "num_clusters": n, "silhouette": value, "cost": float(stats.cost)})
     marked = clustering.mark_best(rows)
     return spark.createDataFrame(
         [(r["k"], r["num_clusters"], r["silhouette"], r["cost"], r["is_best"]) for r in marked],
@@ -196,14 +197,19 @@ def elbow_curve(spark: SparkSession, folder: str, ks: tuple[int, ...] = tuple(ra
     """Cost of Lloyd's k-means from reference centroids for each k; all k share each pass."""
     prepared = prepare_features(spark, folder)
     scaled = prepared.scaled
-    initial = {k: clustering.reference_centers(scaled, k) for k in ks}
+    lowest = clustering.reference_centers(scaled, max(ks))
+    initial = {k: lowest[:k] for k in ks}
     results = clustering.lloyd_kmeans(scaled, initial)
-    costs = []
-    for k in ks:
-        assigned = clustering.assign_clusters(scaled, results[k].centers)
-        row = assigned.agg(F.sum("distance").alias("cost"), F.count_distinct("cluster").alias("n")).first()
-        costs.append((k, float(row["cost"] or 0.0), int(row["n"]), results[k].rounds))
-    return spark.createDataFrame(costs, "k int, cost double, num_clusters int, rounds int")
+    costs = [
+        clustering.assign_clusters(scaled, results[k].centers).agg(
+            F.lit(k).alias("k"),
+            F.coalesce(F.sum("distance"), F.lit(0.0)).alias("cost"),
+            F.count_distinct("cluster").cast("int").alias("num_clusters"),
+            F.lit(results[k].rounds).alias("rounds"),
+        )
+        for k in ks
+    ]
+    return reduce(DataFrame.unionByName, costs)
 
 
 # ------------------------------------------------------------- MLlib fits

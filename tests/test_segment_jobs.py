@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from ratingseg.functions.genres import FEATURE_COLUMNS
@@ -63,3 +64,14 @@ def test_large_ids_beside_nulls_stay_exact(spark):
     item = 2**53 + 1
     rows = spark.createDataFrame([(item,)] * 5 + [(None,)], "movie_id bigint")
     assert [r.movie_id for r in approx.heavy_hitters(rows, "movie_id").collect()] == [item]
+
+
+def test_costs_of_several_k_match_single_runs(spark, sf0001):
+    best = {r.k: r for r in segments.select_best_k(spark, sf0001).collect()}
+    score = segments.silhouette_score(spark, sf0001).first()
+    assert best[5].cost == pytest.approx(segments.wssse(spark, sf0001).first().cost)
+    assert best[5].silhouette == pytest.approx(score.silhouette)
+    assert [k for k, r in best.items() if r.is_best] == [min(best, key=lambda k: (-best[k].silhouette, k))]
+    curve = segments.elbow_curve(spark, sf0001, ks=(2, 5)).collect()
+    assert [r.k for r in curve] == [2, 5] and all(1 <= r.num_clusters <= r.k for r in curve)
+    assert curve[1].cost <= best[5].cost
