@@ -48,6 +48,10 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str,
     return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(writer, checkpoint: str, trigger_once: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
@@ -126,12 +130,20 @@ def read_user_rating_stats(spark: SparkSession, paths: StreamPaths) -> DataFrame
 def stream_dedup_ratings(spark: SparkSession, source: str, paths: StreamPaths, trigger_once: bool = True) -> StreamingQuery:
     """Pass each distinct ratings row once, however far apart its repeats arrive.
 
-    The seen-row state lives in the checkpoint; it holds every distinct row,
-    so on a large stream use the RocksDB state store provider.
+    The state holds every distinct row, so it is kept on disk (RocksDB) instead
+    of in executor memory, unless the session names a state store of its own.
     """
     ratings = read_table_stream(spark, source, "ratings", RATINGS_SCHEMA)
     distinct = ratings.dropDuplicates(["user_id", "movie_id", "rating", "rated_at"])
-    return _run(distinct.writeStream.format("parquet").option("path", paths.output), paths.checkpoint, trigger_once)
+    writer = distinct.writeStream.format("parquet").option("path", paths.output)
+    if STATE_STORE in spark.conf.getAll:
+        return _run(writer, paths.checkpoint, trigger_once)
+    # a query keeps the settings it started with
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _run(writer, paths.checkpoint, trigger_once)
+    finally:
+        spark.conf.unset(STATE_STORE)
 
 
 # ------------------------------------------------------------ daily counts

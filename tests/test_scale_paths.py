@@ -89,3 +89,11 @@ def test_top_movies_read_ratings_once(spark, sf0001):
     ratings, _, movies = read_core_tables(spark, sf0001)
     plan = activity.top_movies_by_ratings(ratings, movies)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ratings.parquet") == 1
+
+
+def test_seen_rows_are_kept_on_disk(spark, sf0001):
+    paths = jobs.new_paths(spark, "state-on-disk")
+    query = jobs.stream_dedup_ratings(spark, sf0001, paths)
+    metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert any(name.startswith("rocksdb") for name in metrics)
+    assert jobs.STATE_STORE not in spark.conf.getAll
