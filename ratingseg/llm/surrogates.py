@@ -5,7 +5,8 @@ form of address are found by pattern.  A secret key decides each one's
 replacement, so the same person or number gets the same replacement in every
 document, and nobody without the key can undo it.  Replacements keep digits'
 places, separators, upper case, gender and script.  Two different originals
-never share one, and none equals an original of the corpus.
+never share one, and none equals an original of the corpus.  Where invented
+data of the same length runs out, it gets longer.
 """
 
 from __future__ import annotations
@@ -43,8 +44,7 @@ def _identity(kind: Column, mention: Column) -> Column:
     return (
         F.when(kind == "phone", F.right(digits, F.lit(10)))
         .when(kind == "card", digits)
-        .when(kind == "email", F.lower(mention))
-        .otherwise(mention)
+        .otherwise(F.lower(mention))
     )
 
 
@@ -69,7 +69,7 @@ def _letters_and_digits(text: Column, secret: Column) -> Column:
     return F.array_join(F.transform(F.split(text, ""), other), "")
 
 
-def _digits(mention: Column, secret: Column, keep_from_right: int) -> Column:
+def _digits(mention: Column, secret: Column, keep_from_right: Column) -> Column:
     """Digits replaced by place counted from the right, so formats of one number agree; digits beyond `keep_from_right` stay."""
 
     def other(char: Column, i: Column) -> Column:
@@ -91,24 +91,34 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(F.left(number, F.length(number) - 1), F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _person(mention: Column, key: str, attempt: Column) -> Column:
-    """Form of address kept; every name word replaced by an invented one of its script, given names ending by gender."""
+def _invented_word(word: Column, secret: Column, attempt: Column) -> Column:
+    """A lower-case name word in the script of `word`, one syllable longer with every attempt."""
+
+    def spelled(parts: list[str]) -> Column:
+        table = F.array(*map(F.lit, parts))
+        return F.array_join(F.transform(F.sequence(F.lit(0), attempt + 3), lambda n: F.get(table, _drawn(secret, n, len(parts)))), "")
+
+    return F.when(word.rlike(r"\p{IsCyrillic}"), spelled(CYRILLIC)).otherwise(spelled(LATIN))
+
+
+def _name_words(mention: Column) -> Column:
+    """The different name words after the form of address, in lower case."""
+    return F.array_distinct(F.split(F.lower(F.regexp_replace(mention, "^[^ ]+ ", "")), "[ -]"))
+
+
+def _person(mention: Column, invented: Column) -> Column:
+    """Form of address kept; every name word replaced by its word in the map `invented`, given names ending by gender."""
     words = F.split(mention, " ")
     female = mention.rlike("^(?:" + "|".join(FEMALE) + r")\b")
-    cyrillic = mention.rlike(r"\p{IsCyrillic} ?\p{Lu}")
 
     def other(word: Column, i: Column) -> Column:
-        secret = F.sha2(F.concat(F.lit(key), F.lower(word), attempt.cast("string")), 256)
+        def made(part: Column) -> Column:
+            cyrillic = part.rlike(r"\p{IsCyrillic}")
+            ending = F.when(female, F.when(cyrillic, "на").otherwise("na")).otherwise(F.when(cyrillic, "н").otherwise("n"))
+            new = F.concat(invented[F.lower(part)], F.when(i < F.size(words) - 1, ending).otherwise(""))
+            return F.when((F.upper(part) == part) & (F.length(part) > 1), F.upper(new)).when(F.lower(part) == part, new).otherwise(F.initcap(new))
 
-        def spelled(parts: list[str], endings: tuple[str, str]) -> Column:
-            table = F.array(*map(F.lit, parts))
-            stem = F.concat(*[F.get(table, _drawn(secret, F.lit(n), len(parts))) for n in range(4)])
-            given = i < F.size(words) - 1
-            return F.concat(F.initcap(stem), F.when(given & female, endings[0]).when(given, endings[1]).otherwise(""))
-
-        made = F.when(cyrillic, spelled(CYRILLIC, ("на", "н"))).otherwise(spelled(LATIN, ("na", "n")))
-        made = F.when((F.upper(word) == word) & (F.length(word) > 1), F.upper(made)).otherwise(made)
-        return F.when(i == 0, word).otherwise(made)
+        return F.when(i == 0, word).otherwise(F.array_join(F.transform(F.split(word, "-"), made), "-"))
 
     return F.array_join(F.transform(words, other), " ")
 
@@ -116,27 +126,37 @@ def _person(mention: Column, key: str, attempt: Column) -> Column:
 def _surrogate(key: str) -> Column:
     kind, mention, attempt = F.col("kind"), F.col("mention"), F.col("attempt")
     secret = F.sha2(F.concat(F.lit(key), kind, F.col("identity"), attempt.cast("string")), 256)
-    octets = [_drawn(secret, F.lit(0), 223) + 1, *[_drawn(secret, F.lit(n), 256) for n in (1, 2, 3)]]
+    # numbers keep their length as long as a few more draws can find a free one
+    more = F.greatest(attempt - 4, F.lit(0))
+    longer = F.concat(mention, F.repeat(F.lit("0"), more))
+    octets = F.transform(F.sequence(F.lit(0), more + 3), lambda n: F.when(n == 0, _drawn(secret, n, 223) + 1).otherwise(_drawn(secret, n, 256)))
+    mailbox = F.concat(F.regexp_extract(F.lower(mention), "^[^@]+", 0), F.repeat(F.lit("x"), attempt), F.regexp_extract(F.lower(mention), "@[^.]+", 0))
     return (
-        F.when(kind == "phone", _digits(mention, secret, 9))
-        .when(kind == "card", _with_check_digit(_digits(mention, secret, 99)))
-        .when(kind == "ip", F.concat_ws(".", *octets))
-        .when(kind == "email", F.concat(_letters_and_digits(F.regexp_extract(F.lower(mention), r"^[^@]+@[^.]+", 0), secret), F.lit(".example.org")))
-        .otherwise(_person(mention, key, attempt))
+        F.when(kind == "phone", _digits(longer, secret, 9 + more))
+        .when(kind == "card", _with_check_digit(_digits(longer, secret, F.lit(99) + more)))
+        .when(kind == "ip", F.array_join(octets, "."))
+        .when(kind == "email", F.concat(_letters_and_digits(mailbox, secret), F.lit(".example.org")))
+        .otherwise(_invented_word(mention, secret, attempt))
     )
 
 
-def surrogate_table(docs: DataFrame, key: str, text: str = "text", max_rounds: int = 12) -> DataFrame:
+def surrogate_table(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """`mention`, `kind`, `surrogate` for every different mention in the corpus.
 
-    A replacement that equals another one, or an original, is drawn again.
+    Names are replaced word by word, so people who share a surname still do.
+    A replacement that equals another one, or an original, is drawn again
+    from a larger choice until none does.
     """
     mentions = docs.select(F.explode(F.regexp_extract_all(text_of(text), F.lit(f"({ANY})"), F.lit(0))).alias("mention")).distinct()
-    known = mentions.withColumn("kind", _kind(F.col("mention")))
-    known = known.withColumns({"identity": _identity(F.col("kind"), F.col("mention")), "attempt": F.lit(0)})
-    known = save(known, "pii-mentions")
-    originals = known.select("kind", F.col("identity").alias("new_identity"), F.lit(True).alias("taken")).distinct()
-    for _ in range(max_rounds):
+    mentions = save(mentions.withColumn("kind", _kind(F.col("mention"))), "pii-mentions")
+    people = mentions.where("kind = 'name'").select("mention", "kind", F.explode(_name_words(F.col("mention"))).alias("word"))
+    known = mentions.where("kind <> 'name'").unionByName(people.select(F.col("word").alias("mention"), "kind").distinct())
+    known = save(known.withColumns({"identity": _identity(F.col("kind"), F.col("mention")), "attempt": F.lit(0)}), "pii-parts")
+    originals = known.select("kind", F.col("identity").alias("new_identity"))
+    # an invented given name has an ending, with which it must not equal an original either
+    bare = originals.where("kind = 'name'").withColumn("new_identity", F.regexp_replace("new_identity", "(?:na?|на?)$", ""))
+    originals = originals.unionByName(bare).distinct().withColumn("taken", F.lit(True))
+    while True:
         drawn = known.withColumn("surrogate", _surrogate(key))
         drawn = drawn.withColumn("new_identity", _identity(F.col("kind"), F.col("surrogate")))
         # one row per identity: who else drew the same, and is it an original?
@@ -151,9 +171,16 @@ def surrogate_table(docs: DataFrame, key: str, text: str = "text", max_rounds: i
         )
         drawn = save(drawn.join(refused, ["kind", "identity"], "left"), "pii-surrogates")
         if drawn.where("again = 1").isEmpty():
-            return drawn.select("mention", "kind", "surrogate")
+            break
         known = drawn.select("mention", "kind", "identity", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt"))
-    raise RuntimeError(f"replacements still clash after {max_rounds} rounds")
+    invented = drawn.where("kind = 'name'").select(F.col("mention").alias("word"), "surrogate")
+    named = (
+        salted_left_join(people, invented, "word", F.col("mention"))
+        .groupBy("mention", "kind")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "surrogate"))).alias("invented"))
+        .select("mention", "kind", _person(F.col("mention"), F.col("invented")).alias("surrogate"))
+    )
+    return drawn.where("kind <> 'name'").select("mention", "kind", "surrogate").unionByName(named)
 
 
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

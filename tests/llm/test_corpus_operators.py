@@ -207,6 +207,17 @@ def test_personal_data_is_replaced_alike(spark):
     assert surrogates.surrogate_table(many, "k").select("surrogate").distinct().count() == 300
 
 
+def test_replacements_never_run_out(spark):
+    # names, addresses and numbers made up for this test, more than there are replacements of the same length
+    spell = lambda i: "".join(chr(97 + i // 26**n % 26) for n in range(4))
+    rows = [(i, f"Mr Q{spell(i)}") for i in range(40000)]
+    rows += [(i, f"{a}@{b}.{end}") for i, (a, b, end) in enumerate((a, b, e) for a in "abcdefghij" for b in "abcdefghij" for e in ("com", "net", "org", "fr", "de", "it", "es", "pl"))]
+    out = surrogates.surrogate_table(frame(spark, rows), "k").collect()
+    originals = {t for _, t in rows}
+    made = {r.surrogate for r in out}
+    assert len(out) == len(made) == len(originals) == 40800 and not made & originals
+
+
 def test_raking_reaches_all_targets(spark, texts):
     cells = {(s, l, t): 10.0 + 7 * i for i, (s, l, t) in enumerate((s, l, t) for s in "abc" for l in "xy" for t in "pq")}
     targets = [{"a": 0.5, "b": 0.3, "c": 0.2}, {"x": 0.6, "y": 0.4}, {"p": 0.5, "q": 0.5}]
