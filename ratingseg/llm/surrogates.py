@@ -1,7 +1,8 @@
 """Replace personal data by invented data of the same kind and format.
 
 E-mail addresses, phone numbers, card numbers, IP addresses and names after a
-form of address are found by pattern.  A secret key decides each one's
+form of address are found by pattern; the words of such a name are then also
+replaced wherever else the document has them.  A secret key decides each one's
 replacement, so the same person or number gets the same replacement in every
 document, and nobody without the key can undo it.  Replacements keep digits'
 places, separators, upper case, gender and script.  Two different originals
@@ -23,7 +24,9 @@ CARD = r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])"
 # forms of address, female then male
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
-NAME = r"(?<!\p{L})(?:" + "|".join(FEMALE + MALE) + r")\.?(?: \p{Lu}[\p{L}'-]{1,40}){1,3}"
+# without the ending of "Smith's" or a closing quote
+NAME_WORD = r"\p{Lu}(?:\p{L}|-(?=\p{L})|'(?=\p{L})(?!(?:s|d|ll)(?!\p{L}))){1,40}"
+NAME = r"(?<!\p{L})(?:" + "|".join(FEMALE + MALE) + rf")\.?(?: {NAME_WORD}){{1,3}}"
 ANY = "|".join([EMAIL, IP, CARD, PHONE, NAME])
 
 LATIN = "ba den ka lor mi nes or pel ra sto ti ven wil zan".split()
@@ -183,24 +186,53 @@ def surrogate_table(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     return drawn.where("kind <> 'name'").select("mention", "kind", "surrogate").unionByName(named)
 
 
+def _with_name_words(mention: Column, surrogate: Column) -> Column:
+    """The pair itself and, for a name, also each of its words with the invented one, in lower case."""
+    words = F.arrays_zip(F.split(F.lower(mention), "[ -]").alias("mention"), F.split(F.lower(surrogate), "[ -]").alias("surrogate"))
+    parts = F.transform(
+        F.slice(words, 2, F.size(words)),
+        lambda w: F.struct(w["mention"].alias("mention"), w["surrogate"].alias("surrogate"), F.lit(True).alias("is_word")),
+    )
+    whole = F.array(F.struct(mention.alias("mention"), surrogate.alias("surrogate"), F.lit(False).alias("is_word")))
+    return F.when(F.col("kind") == "name", F.concat(whole, parts)).otherwise(whole)
+
+
 def replace_personal_data(docs: DataFrame, key: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents with personal data replaced in `text`, plus `num_replaced`.
 
     Texts without personal data, null ones included, stay as they are.
     Repeated rows and null ids are fine.
     """
-    docs = without(docs, "num_replaced", "_key", "_changes")
-    table = surrogate_table(docs, key, text).select("mention", "surrogate")
+    docs = without(docs, "num_replaced", "_key", "_changes", "_words")
+    table = surrogate_table(docs, key, text)
     touched = docs.where(text_of(text).rlike(ANY)).withColumn("_key", F.concat_ws("/", F.col(doc_id), text_key(text)))
-    found = F.regexp_extract_all(F.col(text), F.lit(f"({ANY})"), F.lit(0))
-    wanted = touched.select("_key", F.explode(F.array_distinct(found)).alias("mention")).distinct()
+    mentions = F.regexp_extract_all(F.col(text), F.lit(f"({ANY})"), F.lit(0))
+    wanted = touched.select("_key", F.explode(F.array_distinct(mentions)).alias("mention")).distinct()
     changes = (
         salted_left_join(wanted, table, "mention", F.col("_key"))
+        .select("_key", F.inline(_with_name_words(F.col("mention"), F.col("surrogate"))))
+        .repartition("_key")
+        # a word that is a given name in one place and a surname in another keeps the longer form
+        .groupBy("_key", "mention")
+        .agg(F.max("surrogate").alias("surrogate"), F.max("is_word").alias("is_word"))
         .groupBy("_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("_changes"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("mention", "surrogate"))).alias("_changes"),
+            F.array_join(F.collect_list(F.when(F.col("is_word"), F.col("mention"))), "|").alias("_words"),
+        )
     )
-    between = F.split(F.col(text), ANY, -1)
-    replaced = F.zip_with(between, found, lambda plain, m: F.concat(plain, F.coalesce(F.col("_changes")[m], F.lit(""))))
+    # name words hold nothing but letters and apostrophes
+    word = F.concat(F.lit(r"|(?<!\p{L})(?=\p{Lu})(?iu:"), F.col("_words"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(ANY), F.when(F.col("_words") == "", "").otherwise(word))
+    found = F.regexp_extract_all(F.col(text), F.concat(F.lit("("), pattern, F.lit(")")), F.lit(0))
+
+    def changed_to(mention: Column) -> Column:
+        again = F.col("_changes")[F.lower(mention)]
+        cased = F.when((F.upper(mention) == mention) & (F.length(mention) > 1), F.upper(again)).otherwise(F.initcap(again))
+        return F.coalesce(F.col("_changes")[mention], cased, F.lit(""))
+
+    between = F.split(F.col(text), pattern, -1)
+    replaced = F.zip_with(between, found, lambda plain, m: F.concat(plain, changed_to(m)))
     changed = touched.join(changes, "_key").withColumns({"num_replaced": F.size(found), text: F.array_join(replaced, "")})
     untouched = docs.where(~text_of(text).rlike(ANY)).withColumn("num_replaced", F.lit(0))
     return changed.select(*docs.columns, "num_replaced").unionByName(untouched)

@@ -207,6 +207,16 @@ def test_personal_data_is_replaced_alike(spark):
     assert surrogates.surrogate_table(many, "k").select("surrogate").distinct().count() == 300
 
 
+def test_later_mentions_of_a_name_are_replaced_alike(spark):
+    # people made up for this test
+    rows = [(1, "Mr John Smith called. Smith's wife and SMITH said: John Smithson, a smith."), (2, "Smith and John"), (3, "Mrs O'Neil-Smith")]
+    out = {r.doc_id: (r.text, r.num_replaced) for r in surrogates.replace_personal_data(frame(spark, rows), "secret").collect()}
+    names = re.fullmatch(r"Mr (\w+) (\w+) called\. (\w+)'s wife and (\w+) said: (\w+) Smithson, a smith\.", out[1][0])
+    assert names and names[2] == names[3] == names[4].capitalize() != "Smith" and names[4].isupper()
+    assert names[1] == names[5] != "John" and out[1][1] == 4
+    assert out[2] == (rows[1][1], 0) and re.fullmatch(rf"Mrs \w+-{names[2]}", out[3][0])
+
+
 def test_replacements_never_run_out(spark):
     # names, addresses and numbers made up for this test, more than there are replacements of the same length
     spell = lambda i: "".join(chr(97 + i // 26**n % 26) for n in range(4))
