@@ -1,12 +1,13 @@
 """Fingerprints of documents that add up over their paragraphs.
 
-A fingerprint is a vector of 16-bit lanes.  Each paragraph (line) is hashed to
-such a vector and the vectors are summed lane by lane modulo 2**16, so the
-order of paragraphs doesn't matter and a paragraph can be added or taken away
-without reading the rest.  The first lanes are filled by every paragraph and
-decide equality.  The others are filled by one paragraph in 8 or in 64, so
-the share of lanes in which two fingerprints agree falls with the number of
-paragraphs that differ, in short and in long documents.
+A fingerprint is the number of paragraphs (lines) and a vector of 16-bit lanes.
+Each paragraph is hashed to such a vector and the vectors are summed lane by
+lane modulo 2**16, so the order of paragraphs doesn't matter and a paragraph
+can be added or taken away without reading the rest.  The first lanes are
+filled by every paragraph and decide equality.  The others are filled by one
+paragraph in 8 to one in 16384, so the number of lanes in which two
+fingerprints agree tells how many paragraphs differ, in short and in long
+documents.
 """
 
 from __future__ import annotations
@@ -17,50 +18,82 @@ from pyspark.sql import functions as F
 from ratingseg.llm.ordering import block_count, block_of, key_bounds
 from ratingseg.llm.tables import text_key, text_of, without
 
-DENSE, OFTEN, SELDOM = 8, 28, 28
-LANES = DENSE + OFTEN + SELDOM
+DENSE = 8
+# one paragraph in so many fills a lane: number of such lanes
+SPARSE = {8: 24, 64: 16, 1024: 8, 16384: 8}
+LANES = DENSE + sum(SPARSE.values())
 MODULUS = 1 << 16
 
 
-def paragraph_lanes(paragraph: Column) -> Column:
-    """The lane vector of one paragraph."""
+def _differing(agreeing: float) -> float:
+    """The number of differing paragraphs at which so many sparse lanes agree on average."""
+    low, high = 0.0, 1e6
+    for _ in range(60):
+        middle = (low + high) / 2
+        expected = sum(lanes * (1 - 1 / rarity) ** middle for rarity, lanes in SPARSE.items())
+        low, high = (middle, high) if expected > agreeing else (low, middle)
+    return high
+
+
+def _hashed_lanes(paragraph: Column) -> Column:
     digest = F.sha2(paragraph, 256)
 
     def lane(i: Column) -> Column:
         drawn = F.xxhash64(digest, i)
-        rarity = F.when(i < DENSE, 0).when(i < DENSE + OFTEN, 7).otherwise(63)
-        value = F.shiftright(drawn, 8).bitwiseAND(F.lit(MODULUS - 1)).cast("int")
-        return F.when(drawn.bitwiseAND(rarity.cast("long")) == 0, value).otherwise(0)
+        end, mask = DENSE, F.when(i < DENSE, F.lit(0).cast("long"))
+        for rarity, lanes in SPARSE.items():
+            end += lanes
+            mask = mask.when(i < end, F.lit(rarity - 1).cast("long"))
+        value = F.shiftright(drawn, 16).bitwiseAND(F.lit(MODULUS - 1)).cast("int")
+        return F.when(drawn.bitwiseAND(mask) == 0, value).otherwise(0)
 
     return F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lane)
 
 
+def _add_hashed(a: Column, b: Column) -> Column:
+    return F.zip_with(a, b, lambda x, y: (x + y) % MODULUS)
+
+
+def _hashed(lanes: Column) -> Column:
+    return F.slice(lanes, 2, LANES)
+
+
+def paragraph_lanes(paragraph: Column) -> Column:
+    """The fingerprint of one paragraph: 1 and its lane vector."""
+    return F.concat(F.array(F.lit(1)), _hashed_lanes(paragraph))
+
+
 def add_lanes(a: Column, b: Column) -> Column:
     """Fingerprint of two texts' paragraphs together."""
-    return F.zip_with(a, b, lambda x, y: (x + y) % MODULUS)
+    return F.concat(F.array(a[0] + b[0]), _add_hashed(_hashed(a), _hashed(b)))
 
 
 def subtract_lanes(a: Column, b: Column) -> Column:
     """Fingerprint `a` after the paragraphs of `b` are taken away."""
-    return F.zip_with(a, b, lambda x, y: (x - y + MODULUS) % MODULUS)
+    return F.concat(F.array(a[0] - b[0]), F.zip_with(_hashed(a), _hashed(b), lambda x, y: (x - y + MODULUS) % MODULUS))
 
 
 def fingerprint_lanes(text: Column) -> Column:
-    """Summed lanes of all paragraphs of a text; null counts as empty, which is one empty paragraph."""
+    """Number and summed lanes of all paragraphs of a text; null counts as empty, which is one empty paragraph."""
     paragraphs = F.split(F.coalesce(text, F.lit("")), "\n")
-    return F.aggregate(paragraphs, F.array_repeat(F.lit(0), LANES), lambda acc, p: add_lanes(acc, paragraph_lanes(p)))
+    summed = F.aggregate(paragraphs, F.array_repeat(F.lit(0), LANES), lambda acc, p: _add_hashed(acc, _hashed_lanes(p)))
+    return F.concat(F.array(F.size(paragraphs)), summed)
 
 
 def fingerprint_text(lanes: Column) -> Column:
-    """Four hexadecimal digits per lane."""
-    return F.array_join(F.transform(lanes, lambda x: F.lpad(F.lower(F.hex(x)), 4, "0")), "")
+    """Eight hexadecimal digits for the number of paragraphs and four per lane."""
+    return F.array_join(F.transform(lanes, lambda x, i: F.lpad(F.lower(F.hex(x)), F.when(i == 0, 8).otherwise(4), F.lit("0"))), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """1.0 for equal fingerprints, else the share of sparse lanes in which they agree (below 1)."""
-    sparse = F.zip_with(F.slice(a, DENSE + 1, LANES), F.slice(b, DENSE + 1, LANES), lambda x, y: (x == y).cast("int"))
-    agree = F.aggregate(sparse, F.lit(0), lambda acc, x: acc + x)
-    return F.when(a == b, 1.0).otherwise(agree / float(OFTEN + SELDOM + 1))
+    """The estimated share of both texts' paragraphs that they have in common; 1.0 only for equal fingerprints."""
+    pairs = F.zip_with(F.slice(a, DENSE + 2, LANES), F.slice(b, DENSE + 2, LANES), lambda x, y: (x == y).cast("int"))
+    agree = F.aggregate(pairs, F.lit(0), lambda acc, x: acc + x)
+    estimates = F.array(*[F.lit(_differing(max(n, 0.5))) for n in range(LANES - DENSE + 1)])
+    # texts of the same length differ in one paragraph of each at least
+    least = F.when(a[0] == b[0], 2).otherwise(F.abs(a[0] - b[0]))
+    total = a[0] + b[0]
+    return F.when(a == b, 1.0).otherwise(1 - F.least(F.greatest(F.get(estimates, agree), least), total) / total)
 
 
 def with_next_text(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:

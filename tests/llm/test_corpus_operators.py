@@ -96,6 +96,19 @@ def test_next_text_and_fingerprints(spark, texts):
     assert row.same and row.taken and not row.counted and 1 > row.near > row.far
 
 
+def test_likeness_is_a_share_of_paragraphs(spark):
+    def pair(n, changed):
+        first = [f"{n} line {i}" for i in range(n)]
+        return "\n".join(first), "\n".join([*first[changed:], *(f"other {i}" for i in range(changed))])
+
+    cases = [(1, 1), (4, 4), (80, 20), (80, 80), (4000, 400), (4000, 4000)]
+    rows = spark.createDataFrame([(*case, *pair(*case)) for case in cases], "n int, changed int, a string, b string")
+    near = fingerprints.likeness(fingerprints.fingerprint_lanes(F.col("a")), fingerprints.fingerprint_lanes(F.col("b")))
+    found = {(r.n, r.changed): r.near for r in rows.select("n", "changed", near.alias("near")).collect()}
+    unrelated = max(found[n, changed] for n, changed in cases if n == changed)
+    assert found[1, 1] == 0 and min(found[80, 20], found[4000, 400]) > 0.5 > unrelated
+
+
 def test_longest_snapshots_are_rendered(spark):
     # made-up chat turns
     a = [("user", "hi"), ("assistant", "hello"), ("user", "hi"), (None, None)]
