@@ -13,9 +13,9 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratingseg.functions.joins import broadcast_if_small
 from ratingseg.llm.tables import literal_rows, save, text_of, without
 
-OTHER = "(other)"
 AXES = ("source", "lang", "topic")
 
 
@@ -65,12 +65,74 @@ def sampling_rates(cells: dict[tuple, float], weights: dict[tuple, float], keep_
     return {c: min(1.0, high * ratio[c]) for c in cells}
 
 
+def _local_rates(totals: DataFrame, targets: dict[str, dict[str, float]], temper: float, keep_share: float) -> DataFrame:
+    """Every cell's probability, for a table of cells that the driver can hold."""
+    cells = {tuple(r[a] for a in AXES): float(r["tokens"]) for r in totals.collect()}
+    wanted = []
+    for i, axis in enumerate(AXES):
+        shares = defaultdict(float)
+        for cell, value in cells.items():
+            shares[cell[i]] += value
+        target = targets.get(axis) or {k: (v / sum(shares.values())) ** temper for k, v in shares.items()}
+        present = sum(target.get(k, 0.0) for k in shares) or 1.0
+        wanted.append({k: target.get(k, 0.0) / present for k in shares})
+    rates = sampling_rates(cells, rake(cells, wanted), keep_share)
+    return literal_rows(
+        totals.sparkSession,
+        [dict(zip(AXES, c, strict=True)) | {"probability": p} for c, p in rates.items()],
+        ", ".join(f"{a}: string" for a in AXES) + ", probability: double",
+    )
+
+
+def _wanted_shares(totals: DataFrame, axis: str, target: dict[str, float] | None, temper: float) -> DataFrame:
+    """`axis` and `share` for every level that occurs; shares sum to 1."""
+    levels = totals.groupBy(axis).agg(F.sum("tokens").cast("double").alias("share"))
+    if target:
+        given = literal_rows(totals.sparkSession, [{axis: k, "share": v} for k, v in target.items()], f"{axis}: string, share: double")
+        levels = save(levels.select(axis).join(given, axis, "left").fillna(0.0, ["share"]), "mix-targets")
+    else:
+        levels = save(levels.withColumn("share", F.pow("share", F.lit(temper))), "mix-targets")
+    present = levels.agg(F.sum("share")).first()[0] or 1.0
+    return levels.withColumn("share", F.col("share") / present)
+
+
+def _distributed_rates(
+    totals: DataFrame, targets: dict[str, dict[str, float]], temper: float, keep_share: float, rounds: int = 50, tolerance: float = 1e-6
+) -> DataFrame:
+    """The same as `_local_rates` for any number of cells; each round of raking is stored."""
+    wanted = {axis: _wanted_shares(totals, axis, targets.get(axis), temper) for axis in AXES}
+    total = float(totals.agg(F.sum("tokens")).first()[0])
+    weights = totals.withColumn("weight", F.col("tokens") / total)
+    for _ in range(rounds):
+        worst = 0.0
+        for axis in AXES:
+            sums = weights.groupBy(axis).agg(F.sum("weight").alias("sum"))
+            factors = save(sums.join(wanted[axis], axis), "mix-factors")
+            worst = max(worst, factors.agg(F.max(F.abs(F.col("share") - F.col("sum")))).first()[0])
+            factor = F.when(F.col("sum") > 0, F.col("share") / F.col("sum")).otherwise(0.0)
+            weights = weights.join(broadcast_if_small(factors.select(axis, factor.alias("factor"))), axis)
+            weights = weights.withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
+        weights = save(weights, "mix-weights")
+        if worst < tolerance:
+            break
+    # cells kept whole leave the rest of the tokens to the others, which may then have to be kept whole too
+    scale = keep_share * total
+    while True:
+        whole = F.col("weight") * scale >= F.col("tokens")
+        full, rest = weights.agg(F.sum(F.when(whole, F.col("tokens")).otherwise(0)), F.sum(F.when(whole, 0.0).otherwise(F.col("weight")))).first()
+        larger = (keep_share * total - full) / rest if rest > 0 else scale
+        if larger <= scale * (1 + 1e-9):
+            break
+        scale = larger
+    return weights.select(*AXES, F.least(F.lit(1.0), F.col("weight") * scale / F.col("tokens")).alias("probability"))
+
+
 def mixing_rates(
     docs: DataFrame,
     targets: dict[str, dict[str, float]] | None = None,
     temper: float = 0.8,
     keep_share: float = 0.75,
-    max_levels: int = 100,
+    max_local_cells: int = 20_000,
     seed: int = 17,
     text: str = "text",
     topic: Column | None = None,
@@ -79,10 +141,9 @@ def mixing_rates(
 
     `targets` gives shares per axis; an axis without targets gets its own
     token shares raised to `temper` and rescaled, which lifts small levels.
-    The `max_levels` largest levels of an axis are weighted one by one and
-    the rest together, which bounds the table of cells that the fitting
-    handles.  Levels given no target weight are never sampled.  Cells that
-    fall short of their weight are kept whole.
+    Every level has a weight of its own.  More than `max_local_cells` cells
+    are fitted as a distributed table.  Levels given no target weight are
+    never sampled.  Cells that fall short of their weight are kept whole.
 
     Null sources and languages are levels of their own.  The draw depends on
     id, text and `seed` alone.  Columns named like the added ones are replaced.
@@ -91,34 +152,13 @@ def mixing_rates(
     rows = docs.withColumns({"topic": text_form(text) if topic is None else topic, "tokens": count_tokens(text)})
     level = {a: F.coalesce(F.col(a).cast("string"), F.lit("(none)")) for a in AXES}
     totals = save(rows.groupBy(*[level[a].alias(a) for a in AXES]).agg(F.sum("tokens").alias("tokens")), "mix-cells")
-
-    known, wanted = {}, []
-    for axis in AXES:
-        largest = totals.groupBy(axis).agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), axis).limit(max_levels).collect()
-        known[axis] = [r[axis] for r in largest]
-        wanted.append(dict((targets or {}).get(axis, {})))
-    folded = {a: F.when(F.col(a).isin(known[a]), F.col(a)).otherwise(OTHER).alias(a) for a in AXES}
-    # at most (max_levels + 1) levels per axis
-    cells = {tuple(r)[:3]: float(r["n"]) for r in totals.groupBy(*folded.values()).agg(F.sum("tokens").alias("n")).collect()}
-    for i, target in enumerate(wanted):
-        shares = defaultdict(float)
-        for cell, value in cells.items():
-            shares[cell[i]] += value
-        if not target:
-            target.update({k: (v / sum(shares.values())) ** temper for k, v in shares.items()})
-        present = sum(target.get(k, 0.0) for k in shares) or 1.0
-        wanted[i] = {k: target.get(k, 0.0) / present for k in shares}
-    rates = sampling_rates(cells, rake(cells, wanted), keep_share)
-
-    keys = [f"_{a}" for a in AXES]
-    table = literal_rows(
-        docs.sparkSession,
-        [dict(zip(keys, c, strict=True)) | {"probability": p} for c, p in rates.items()],
-        ", ".join(f"{k}: string" for k in keys) + ", probability: double",
-    )
-    for axis in AXES:
-        rows = rows.withColumn(f"_{axis}", F.when(level[axis].isin(known[axis]), level[axis]).otherwise(OTHER))
+    renamed = {a: f"_{a}" for a in AXES}
+    if totals.count() <= max_local_cells:
+        table = F.broadcast(_local_rates(totals, targets or {}, temper, keep_share).withColumnsRenamed(renamed))
+    else:
+        rates = save(_distributed_rates(totals, targets or {}, temper, keep_share), "mix-rates")
+        table = broadcast_if_small(rates.withColumnsRenamed(renamed))
+    keys = list(renamed.values())
+    rows = rows.withColumns({renamed[a]: level[a] for a in AXES})
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 40)) / float(1 << 40)
-    return (
-        rows.join(F.broadcast(table), keys, "left").drop(*keys).withColumn("sampled", draw < F.col("probability"))
-    )
+    return rows.join(table, keys, "left").drop(*keys).withColumn("sampled", draw < F.col("probability"))

@@ -261,6 +261,19 @@ def test_raking_reaches_all_targets(spark, texts):
     assert mixing.mixing_rates(frame(spark, texts)).count() == len(texts)
 
 
+def test_every_source_has_its_own_weight(spark):
+    # 100 large sources, 300 small ones, and a smallest one with a target
+    size = lambda s: 20 if s < 100 else 5 + (s % 3)
+    rows = [(s * 100 + i, "a b c", f"s{s}", "en") for s in range(400) for i in range(size(s))] + [(99999, "a b c", "tiny", "en")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    rates = lambda **how: {r.source: r.probability for r in mixing.mixing_rates(docs, **how).select("source", "probability").distinct().collect()}
+    here, spread = rates(), rates(max_local_cells=0)
+    assert len(here) == 401 and all(abs(here[s] - spread[s]) < 1e-6 for s in here)
+    assert max(here[f"s{s}"] for s in range(100)) < min(here[f"s{s}"] for s in range(100, 400))
+    wanted = {"source": {"tiny": 0.0001, "s0": 0.9999}}
+    assert rates(targets=wanted)["tiny"] > 0
+
+
 def test_severity_grades_on_held_out_documents(spark):
     # made-up words stand for mild and strong insults
     draw = random.Random(3)
