@@ -146,8 +146,12 @@ def mixing_rates(
     never sampled.  Cells that fall short of their weight are kept whole.
 
     Null sources and languages are levels of their own.  The draw depends on
-    id, text and `seed` alone.  Columns named like the added ones are replaced.
+    id, text and `seed` alone.  The topic is `topic`, else the documents' own
+    column of that name, else the form of the text.  Other columns named like
+    the added ones are replaced.
     """
+    if topic is None and "topic" in map(str.lower, docs.columns):
+        topic = F.col("topic")
     docs = without(docs, "topic", "tokens", "probability", "sampled", *[f"_{a}" for a in AXES]) if topic is None else docs
     rows = docs.withColumns({"topic": text_form(text) if topic is None else topic, "tokens": count_tokens(text)})
     level = {a: F.coalesce(F.col(a).cast("string"), F.lit("(none)")) for a in AXES}

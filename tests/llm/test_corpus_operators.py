@@ -274,6 +274,12 @@ def test_every_source_has_its_own_weight(spark):
     assert rates(targets=wanted)["tiny"] > 0
 
 
+def test_topics_of_the_documents_are_used(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source", "'en' AS lang", "if(id < 30, 'law', null) AS topic")
+    out = mixing.mixing_rates(docs, {"topic": {"law": 1.0}}).collect()
+    assert {(r.topic, r.probability > 0) for r in out} == {("law", True), (None, False)}
+
+
 def test_severity_grades_on_held_out_documents(spark):
     # made-up words stand for mild and strong insults
     draw = random.Random(3)
