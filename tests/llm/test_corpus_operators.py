@@ -66,12 +66,14 @@ def test_shards_are_contiguous_and_balanced(spark, texts):
     assert sharding.shard_documents(sharding.with_size(frame(spark, []))).count() == 0
 
 
-def test_one_frequent_key_is_dealt_over_blocks(spark):
+@pytest.mark.parametrize("frequent", [500, None])
+def test_one_frequent_key_is_dealt_over_blocks(spark, frequent):
     from ratingseg.llm.ordering import block_of, key_bounds
 
-    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, 500).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
+    rows = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit(frequent)).otherwise(F.col("id")).alias("k"), F.col("id").alias("t"))
     blocks = rows.withColumn("b", block_of(key_bounds(rows, "k", 64), "k", F.col("t")))
     assert blocks.groupBy("b").count().agg(F.max("count")).first()[0] < 200
+    blocks = blocks.fillna(-1, ["k"])
     spans = blocks.groupBy("b").agg(F.min("k").alias("low"), F.max("k").alias("high")).orderBy("b").collect()
     assert all(a.high <= b.low for a, b in zip(spans, spans[1:], strict=False))
 
