@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratingseg.llm import (
+    alignment,
+    bit_planes,
     chats,
     contamination,
     fingerprints,
     mixing,
     near_duplicates,
+    packing,
     repeated_lines,
     repeated_passages,
     sharding,
@@ -117,3 +122,31 @@ def remove_corpus_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.remove_repeated_passages(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in `folder`, or else in the folder that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_corpus(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents, tokenized and dealt over training sequences of 4096 tokens."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizers)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def cluster_corpus_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of all embeddings, with exact distances to their centroids."""
+    clustered = bit_planes.cluster_embeddings(read_table(spark, folder, "embeddings"))
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return clustered.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroid.alias("centroid_sha256"))
+
+
+def align_corpus_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in all documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    files = [tokenizer_file(n, tokenizers) for n in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.align_tokenizers(docs, *files).withColumn("groups_sha256", digest).drop("groups")
