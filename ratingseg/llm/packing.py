@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 import os
 import string
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from pathlib import Path
@@ -33,11 +34,13 @@ SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Documents longer than the sequence fill sequences of their own, numbered within the task that tokenized them.
 TASK_SEQUENCES = 1 << 40
+# Words that a task remembers; beyond it, it starts anew.
+MOST_KNOWN = 500_000
 # Punctuation that is never part of the word before it; an apostrophe can be ("don't").
 TRAILING = string.punctuation.replace("'", "")
 
 
-def encode_words(tokenizer, texts: pa.Array, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(tokenizer, texts: pa.Array, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and where each text begins and ends in them.
 
     For tokenizers that drop white space and split punctuation from words:
@@ -46,12 +49,13 @@ def encode_words(tokenizer, texts: pa.Array, known: dict[str, list[int]]) -> tup
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
 
-    def encode(word: str) -> list[int]:
+    def encode(word: str) -> bytes:
         if word not in known:
             if word.isascii() and word.isalpha():
-                known[word] = [t.id for t in tokenizer.model.tokenize(word.lower())]
+                ids = [t.id for t in tokenizer.model.tokenize(word.lower())]
             else:
-                known[word] = tokenizer.encode(word, add_special_tokens=False).ids
+                ids = tokenizer.encode(word, add_special_tokens=False).ids
+            known[word] = array("i", ids).tobytes()
         return known[word]
 
     found = []
@@ -61,7 +65,8 @@ def encode_words(tokenizer, texts: pa.Array, known: dict[str, list[int]]) -> tup
             found.append(encode(core) + encode(word[len(core) :]))
         else:
             found.append(encode(word))
-    table = pa.array(found, pa.large_list(pa.int32()))
+    sizes = np.fromiter(map(len, found), "int64", len(found)) // 4
+    table = lists(np.frombuffer(b"".join(found), "int32"), np.concatenate([[0], np.cumsum(sizes)]))
     tokens = table.take(coded.indices)
     ends = tokens.offsets.to_numpy()
     return tokens.flatten().to_numpy(), ends[words.offsets.to_numpy()]
@@ -145,7 +150,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, key: str, text: str, size: in
             chunks += int(full.sum())
             numbers = [pa.array(n, pa.int64()) for n in (np.full_like(rest, task), rest, rank, before)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *numbers, lists(ids, ends)], names=names)
-            if len(known) > 1_000_000:
+            if len(known) > MOST_KNOWN:
                 known.clear()
 
     source = docs.select(F.col(key).alias("key"), F.make_valid_utf8(text_of(text)).alias("text"))
