@@ -23,13 +23,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratingseg.llm.batches import list_parts, lists, text_slices
+from ratingseg.llm.batches import list_parts, lists, slices
 from ratingseg.llm.tables import save, text_of
 
 # How byte-pair tokenizers of this family split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Text, and tokens, that a task works on at once.
+SLICE_BYTES = 2 << 20
+SLICE_TOKENS = 1 << 20
+
+
 def byte_tokenizer(ranks_file: bytes):
     """(encode, bytes of each id) of a file with one base64 token and its rank a line."""
     import tiktoken
@@ -80,7 +85,7 @@ def tokenize_twice(docs: DataFrame, ranks_file: str, model_file: str, key: str,
         sides = []
         for encode, tokens in (byte_tokenizer(ranks), piece_tokenizer(model)):
             sides.append((encode, pa.array(tokens, pa.binary()), np.array([len(t) for t in tokens])))
-        for batch in text_slices(batches):
+        for batch in slices(batches, 1, SLICE_BYTES):
             texts = batch.column(1).to_pylist()
             wanted = pa.array([b" " + t.encode() if t else None for t in texts], pa.binary())
             encoded = [token_lists(encode(texts)) for encode, _, _ in sides]
@@ -111,7 +116,7 @@ def count_pairs(tokens: DataFrame) -> DataFrame:
     """How often each pair of ids is linked (`n`), and whether no other id is linked to its `b` more often (`best`)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, SLICE_TOKENS):
             a, b = linked_ids(batch)
             found = pa.table({"a": a, "b": b}).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from found.select(["a", "b", "count_all"]).rename_columns(["a", "b", "n"]).to_batches()
@@ -143,7 +148,7 @@ def align_tokenizers(docs: DataFrame, ranks_file: str, model_file: str, key: str
     schema = f"`{key}` {dict(tokens.dtypes)['key']}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, SLICE_TOKENS):
             a, b = linked_ids(batch)
             at = np.searchsorted(codes, a.astype("int64") << 32 | b)
             groups = list_parts(batch.column("size_a"))[1]

@@ -7,18 +7,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 16 << 20
 
+def slices(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices whose texts or lists in `column` hold about `limit` bytes or elements at most.
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: int = 1, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about `limit` bytes of text at most; a longer text is a slice of its own."""
+    A longer text or list is a slice of its own.
+    """
     for batch in batches:
-        texts = batch.column(column)
-        if not len(texts):
+        values = batch.column(column)
+        if not len(values):
             continue
-        sizes = np.diff(np.frombuffer(texts.buffers()[1], "int32")[texts.offset : texts.offset + len(texts) + 1].astype("int64"))
+        sizes = np.diff(np.frombuffer(values.buffers()[1], "int32")[values.offset : values.offset + len(values) + 1].astype("int64"))
         part = (np.cumsum(sizes) - sizes) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
 

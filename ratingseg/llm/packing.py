@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratingseg.functions.joins import broadcast_if_small
-from ratingseg.llm.batches import list_parts, lists, text_slices
+from ratingseg.llm.batches import list_parts, lists, slices
 from ratingseg.llm.tables import save, text_of
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 # Documents longer than the sequence fill sequences of their own, numbered within the task that tokenized them.
 TASK_SEQUENCES = 1 << 40
+# Text that a task tokenizes at once.
+SLICE_BYTES = 16 << 20
 # Words that a task remembers; beyond it, it starts anew.
 MOST_KNOWN = 500_000
 # Punctuation that is never part of the word before it; an apostrophe can be ("don't").
@@ -134,7 +136,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, key: str, text: str, size: in
 
         tokenizer, known = Tokenizer.from_str(model), {}
         task, chunks, seen = TaskContext.get().partitionId(), 0, np.zeros(size, dtype="int64")
-        for batch in text_slices(batches):
+        for batch in slices(batches, 1, SLICE_BYTES):
             ids, ends = encode_words(tokenizer, batch.column(1), known)
             texts = np.arange(len(ends) - 1)
             # the end token goes behind each text
