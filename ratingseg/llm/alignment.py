@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 # Text, and tokens, that a task works on at once.
-SLICE_BYTES = 2 << 20
-SLICE_TOKENS = 1 << 20
+SLICE_BYTES = 1 << 20
+SLICE_TOKENS = 1 << 18
 
 
 def byte_tokenizer(ranks_file: bytes):

@@ -11,7 +11,8 @@ import pyarrow as pa
 def slices(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts or lists in `column` hold about `limit` bytes or elements at most.
 
-    A longer text or list is a slice of its own.
+    A longer text or list is a slice of its own.  Memory that a slice took is
+    given back before the next one.
     """
     for batch in batches:
         values = batch.column(column)
@@ -22,6 +23,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterat
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
 
 
 def lists(flat: np.ndarray, ends: np.ndarray) -> pa.ListArray:
