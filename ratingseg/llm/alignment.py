@@ -78,7 +78,7 @@ def common_ends(a: pa.ListArray, b: pa.ListArray, length_a: np.ndarray, length_b
 
 
 def tokenize_twice(docs: DataFrame, ranks_file: str, model_file: str, key: str, text: str) -> DataFrame:
-    """Per document the ids `a` and `b`, and how many of each every group has (`size_a`, `size_b`)."""
+    """Per document the ids `a` and `b`; an id that ends a group is stored as its complement, i.e. below 0."""
     ranks, model = Path(ranks_file).read_bytes(), Path(model_file).read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,20 +96,23 @@ def tokenize_twice(docs: DataFrame, ranks_file: str, model_file: str, key: str,
             # documents that don't come back byte by byte have no tokens
             empty = pa.scalar([], pa.list_(pa.int32()))
             a, b = (pc.if_else(same, tokens, empty) for tokens in encoded)
-            sizes = []
+            marked = []
             for tokens, last in zip((a, b), common_ends(a, b, sides[0][2], sides[1][2])):
-                starts = list_parts(tokens)[1]
-                sizes.append(lists(np.diff(last, prepend=-1), np.searchsorted(last, starts)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), a, b, *sizes], names=["key", "a", "b", "size_a", "size_b"])
+                ids, ends = list_parts(tokens)
+                ids = ids.copy()
+                ids[last] = ~ids[last]
+                marked.append(lists(ids, ends))
+            yield pa.RecordBatch.from_arrays([batch.column(0), *marked], names=["key", "a", "b"])
 
     source = docs.select(F.col(key).alias("key"), F.make_valid_utf8(text_of(text)).alias("text"))
     kind = dict(source.dtypes)["key"]
-    return source.mapInArrow(run, f"key {kind}, a array<int>, b array<int>, size_a array<int>, size_b array<int>")
+    return source.mapInArrow(run, f"key {kind}, a array<int>, b array<int>")
 
 
 def linked_ids(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the last tokens of every group."""
-    return tuple(list_parts(batch.column(n))[0][np.cumsum(list_parts(batch.column(f"size_{n}"))[0]) - 1] for n in "ab")
+    """The ids that end the groups."""
+    a, b = (list_parts(batch.column(n))[0] for n in "ab")
+    return ~a[a < 0], ~b[b < 0]
 
 
 def count_pairs(tokens: DataFrame) -> DataFrame:
@@ -151,15 +154,17 @@ def align_tokenizers(docs: DataFrame, ranks_file: str, model_file: str, key: str
         for batch in slices(batches, 1, SLICE_TOKENS):
             a, b = linked_ids(batch)
             at = np.searchsorted(codes, a.astype("int64") << 32 | b)
-            groups = list_parts(batch.column("size_a"))[1]
-            sums = [np.diff(np.concatenate([[0], np.cumsum(v[at])])[groups]) for v in (best.astype("int64"), counts)]
-            sides = []
+            sides, sizes = [], []
             for name in "ab":
-                ids, sizes = list_parts(batch.column(name))[0], list_parts(batch.column(f"size_{name}"))[0]
-                ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-                sides.append(pc.binary_join(pa.ListArray.from_arrays(ends, pc.cast(pa.array(ids), pa.string())), ","))
+                ids, ends = list_parts(batch.column(name))
+                last = np.flatnonzero(ids < 0)
+                each = pc.cast(pa.array(np.where(ids < 0, ~ids, ids)), pa.string())
+                sides.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], last + 1]), pa.int32()), each), ","))
+                sizes.append(np.diff(ends))
+                groups = np.searchsorted(last, ends)
+            sums = [np.diff(np.concatenate([[0], np.cumsum(v[at])])[groups]) for v in (best.astype("int64"), counts)]
             text = pa.ListArray.from_arrays(pa.array(groups, pa.int32()), pc.binary_join_element_wise(*sides, "|"))
-            numbers = [np.diff(list_parts(batch.column(n))[1]) for n in ("a", "b", "size_a", "size_a")] + sums
+            numbers = [*sizes, np.diff(groups), np.diff(groups), *sums]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), *[pa.array(n, pa.int64()) for n in numbers], pc.binary_join(text, ";")],
                 names=[key, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],

@@ -11,19 +11,20 @@ import pyarrow as pa
 def slices(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose texts or lists in `column` hold about `limit` bytes or elements at most.
 
-    A longer text or list is a slice of its own.  Memory that a slice took is
-    given back before the next one.
+    A longer text or list is a slice of its own.  Slices are copies, so that
+    each batch is freed before the next one is read.
     """
-    for batch in batches:
+    batches = iter(batches)
+    while (batch := next(batches, None)) is not None:
         values = batch.column(column)
-        if not len(values):
-            continue
-        sizes = np.diff(np.frombuffer(values.buffers()[1], "int32")[values.offset : values.offset + len(values) + 1].astype("int64"))
-        part = (np.cumsum(sizes) - sizes) // limit
+        offsets = np.frombuffer(values.buffers()[1], "int32")[values.offset : values.offset + len(values) + 1]
+        part = (offsets[:-1] - offsets[:1]) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(values)]
+        del values, offsets
         for start, end in zip(cuts, cuts[1:]):
-            yield batch.slice(start, end - start)
+            yield batch.take(pa.array(np.arange(start, end)))
             pa.default_memory_pool().release_unused()
+        del batch
 
 
 def lists(flat: np.ndarray, ends: np.ndarray) -> pa.ListArray:
