@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -35,6 +36,7 @@ SLICE_BYTES = 1 << 20
 SLICE_TOKENS = 1 << 18
 
 
+@lru_cache(maxsize=1)
 def byte_tokenizer(ranks_file: bytes):
     """(encode, bytes of each id) of a file with one base64 token and its rank a line."""
     import tiktoken
@@ -45,6 +47,7 @@ def byte_tokenizer(ranks_file: bytes):
     return lambda texts: [encoding.encode_ordinary(" " + t) for t in texts], [tokens.get(i, b"") for i in range(max(tokens) + 1)]
 
 
+@lru_cache(maxsize=1)
 def piece_tokenizer(model: bytes):
     """(encode, bytes of each id) of a sentence-piece model, which puts a space before each text itself."""
     from sentencepiece import SentencePieceProcessor
