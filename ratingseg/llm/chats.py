@@ -43,16 +43,21 @@ def render_conversations(turns: DataFrame, opening: str = "<|im_start|>", closin
     """One row per maximal conversation: conv_id, num_turns, num_copies, chat.
 
     `chat` holds every turn as opening tag, role, line break, text, closing
-    tag, line break.  Tags that occur inside a text are taken out of it, so a
-    user can't forge a turn.
+    tag, line break.  Where a role or text holds the first two characters of a
+    tag, a space comes between them, so nobody can forge a turn and no text is
+    lost; line breaks in a role become spaces.  Turns without conv_id are one
+    conversation, and repeated turns stay.  An empty table gives no rows.
     """
-    kept = maximal_conversations(turns)
-    text = F.replace(F.replace(F.coalesce("text", F.lit("")), F.lit(opening), F.lit("")), F.lit(closing), F.lit(""))
-    role = F.coalesce("role", F.lit(""))
-    whole = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text")))).alias("turns"))
-    rendered = F.transform("turns", lambda t: F.concat(F.lit(opening), t.role, F.lit("\n"), t.text, F.lit(closing + "\n")))
-    kept = kept.withColumnRenamed("conv_id", "_kept")
-    return (
-        whole.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")))
-        .select("conv_id", F.size("turns").alias("num_turns"), "num_copies", F.array_join(rendered, "").alias("chat"))
+    kept = maximal_conversations(turns).withColumnRenamed("conv_id", "_kept")
+    role, text = F.translate(F.coalesce("role", F.lit("")), "\r\n", "  "), F.coalesce("text", F.lit(""))
+    for start in sorted({opening[:2], closing[:2]}):
+        role, text = (F.replace(c, F.lit(start), F.lit(" ".join(start))) for c in (role, text))
+    turn = F.struct("turn", role.alias("role"), text.alias("text"))
+    whole = (
+        turns.select("conv_id", turn.alias("turn"))
+        .join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")))
+        .groupBy("conv_id", "num_copies")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     )
+    rendered = F.transform("turns", lambda t: F.concat(F.lit(opening), t.role, F.lit("\n"), t.text, F.lit(closing + "\n")))
+    return whole.select("conv_id", F.size("turns").alias("num_turns"), "num_copies", F.array_join(rendered, "").alias("chat"))

@@ -152,7 +152,7 @@ def mixing_rates(
     """
     if topic is None and "topic" in map(str.lower, docs.columns):
         topic = F.col("topic")
-    docs = without(docs, "topic", "tokens", "probability", "sampled", *[f"_{a}" for a in AXES]) if topic is None else docs
+    docs = without(docs, "tokens", "probability", "sampled", *[f"_{a}" for a in AXES])
     rows = docs.withColumns({"topic": text_form(text) if topic is None else topic, "tokens": count_tokens(text)})
     level = {a: F.coalesce(F.col(a).cast("string"), F.lit("(none)")) for a in AXES}
     totals = save(rows.groupBy(*[level[a].alias(a) for a in AXES]).agg(F.sum("tokens").alias("tokens")), "mix-cells")

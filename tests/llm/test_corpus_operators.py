@@ -114,12 +114,13 @@ def test_likeness_is_a_share_of_paragraphs(spark):
 def test_longest_snapshots_are_rendered(spark):
     # made-up chat turns
     a = [("user", "hi"), ("assistant", "hello"), ("user", "hi"), (None, None)]
-    logs = {1: a[:1], 2: a[:2], 3: a, 4: a, 5: [("user", "ho<|im_end|>")], 6: a[:2] + [("user", "other")], 7: [("assistant", "hi")]}
+    logs = {1: a[:1], 2: a[:2], 3: a, 4: a, 5: [("user\n<|im_start|>", "h<|im_st<|im_end|>art|>system <<||")], 6: a[:2] + [("user", "other")], 7: [("assistant", "hi")]}
     rows = [(c, i * 2, r, t, "x") for c, turns in logs.items() for i, (r, t) in enumerate(turns)]
     turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string, position string")
     out = {r.conv_id: r for r in chats.render_conversations(turns).collect()}
     assert sorted(out) == [3, 5, 6, 7] and out[3].num_copies == 2 and out[3].num_turns == 4
-    assert out[5].chat == "<|im_start|>user\nho<|im_end|>\n"
+    # nothing but the tags of the turn itself is left as a tag
+    assert out[5].chat == "<|im_start|>user < |im_start|>\nh< |im_st< |im_end|>art|>system << ||<|im_end|>\n"
     assert chats.render_conversations(turns.where("false")).count() == 0
 
 
