@@ -108,21 +108,22 @@ def index_occupation(users: DataFrame) -> DataFrame:
     return _indexed(usable).select("user_id", "occupation", "occupation_idx")
 
 
-def _indexed(usable: DataFrame) -> DataFrame:
-    labels, n_labels = occupation_labels(usable)
+def _indexed(usable: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    labels, n_labels = occupation_labels(usable) if labels is None else (labels, labels.count())
     joined = usable.join(broadcast_if_small(labels, rows=n_labels), "occupation", "left")
     return joined.withColumn("occupation_idx", F.coalesce(F.col("occupation_idx"), F.lit(float(n_labels))))
 
 
-def demographic_features(users: DataFrame, occupation_encoding: str = "index") -> DataFrame:
+def demographic_features(users: DataFrame, occupation_encoding: str = "index", labels: DataFrame | None = None) -> DataFrame:
     """Per usable user: age as double, gender_num and occupation_idx.
 
-    occupation_encoding="index" numbers free-text occupations by frequency;
+    occupation_encoding="index" numbers free-text occupations by frequency,
+    or takes the numbers of earlier `labels` (occupation, occupation_idx);
     "code" takes integer occupation codes as they are.
     """
     usable = usable_users(users)
     if occupation_encoding == "index":
-        occupation = _indexed(usable)
+        occupation = _indexed(usable, labels)
     elif occupation_encoding == "code":
         occupation = usable.withColumn("occupation_idx", F.col("occupation").cast("double"))
     else:

@@ -17,7 +17,7 @@ def dataset_counts(ratings: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("n_users"),
         (
             F.count_distinct("movie_id")
-            + F.max(F.when(F.col("movie_id").isNull(), F.lit(1)).otherwise(F.lit(0)))
+            + F.coalesce(F.max(F.when(F.col("movie_id").isNull(), F.lit(1)).otherwise(F.lit(0))), F.lit(0))
         ).cast("bigint").alias("n_movies"),
         F.count(F.lit(1)).alias("n_ratings"),
     )

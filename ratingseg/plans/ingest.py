@@ -8,6 +8,8 @@ wrote.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,3 +82,18 @@ def build_user_features_coloncolon(spark: SparkSession, folder: str) -> DataFram
 def age_bracket_rating_stats(spark: SparkSession, folder: str) -> DataFrame:
     ratings, users, _ = parsed_coloncolon_tables(spark, folder)
     return activity.age_bracket_rating_stats(ratings, users)
+
+
+def check_data_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every line of the '::' tables from which reading would lose something, with its file and reason.
+
+    The number of all and of faulty lines per file is written to `counts`.
+    """
+    out = out or scratch_path(spark, "line-faults")
+    tables = {"ratings.dat": "rating_lines", "users.dat": "user_lines", "movies.dat": "movie_lines"}
+    checked = [lines.line_faults(read_table(spark, folder, table), file) for file, table in tables.items()]
+    counts = [c.agg(F.count("*").alias("num_lines"), F.count("reason").alias("num_faulty")).select(F.lit(f).alias("file"), "*") for f, c in zip(tables, checked)]
+    reduce(DataFrame.unionByName, counts).write.mode("overwrite").parquet(f"{out}/counts")
+    faulty = reduce(DataFrame.unionByName, checked).where("reason is not null")
+    faulty.write.mode("overwrite").parquet(f"{out}/faults")
+    return spark.read.schema(faulty.schema).parquet(f"{out}/faults")

@@ -11,39 +11,21 @@ from ratingseg.functions.genres import FEATURE_COLUMNS
 def feature_parity(
     left: DataFrame, right: DataFrame, exclude: tuple[str, ...] = ("occupation_idx",), tolerance: float = 1e-9
 ) -> DataFrame:
-    """Per feature: users in both tables, users only in one, and values that differ.
+    """Per feature: users in either table (`num_users`), and those whose values differ (`num_mismatches`).
 
     Both inputs are feature tables keyed by user_id (already grouped by user,
-    so the full outer join needs no extra shuffle of either side).  A null
-    equals a null; numbers differ when they are further apart than
-    `tolerance`.
+    so the full outer join needs no extra shuffle of either side).  Values
+    differ when they are further apart than `tolerance` times the larger one,
+    when only one is null, or when only one table has the user.
     """
-    cols = [c for c in FEATURE_COLUMNS if c not in exclude]
-    l = left.select("user_id", *[F.col(c).alias(f"l_{c}") for c in cols]).withColumn("_l", F.lit(True))
-    r = right.select("user_id", *[F.col(c).alias(f"r_{c}") for c in cols]).withColumn("_r", F.lit(True))
-    both = l.join(r, "user_id", "full_outer")
-    in_both = F.col("_l").isNotNull() & F.col("_r").isNotNull()
-
-    def differs(c: str):
-        a, b = F.col(f"l_{c}"), F.col(f"r_{c}")
-        return in_both & ~(a.eqNullSafe(b) | (F.abs(a - b) <= tolerance))
-
-    agg = both.agg(
-        F.count(F.when(in_both, F.lit(1))).alias("users_compared"),
-        F.count(F.when(F.col("_r").isNull(), F.lit(1))).alias("only_left"),
-        F.count(F.when(F.col("_l").isNull(), F.lit(1))).alias("only_right"),
-        *[F.count(F.when(differs(c), F.lit(1))).alias(f"_d{i}") for i, c in enumerate(cols)],
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("feature"),
-                F.col("users_compared"),
-                F.col("only_left"),
-                F.col("only_right"),
-                F.col(f"_d{i}").alias("mismatches"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return agg.select(F.inline(entries))
+    features = [c for c in FEATURE_COLUMNS if c not in exclude]
+    sides = [t.select("user_id", F.struct(*features).alias(name)) for t, name in ((left, "a"), (right, "b"))]
+    both = sides[0].join(sides[1], "user_id", "full_outer")
+
+    def equal(feature: str):
+        a, b = F.col(f"a.{feature}"), F.col(f"b.{feature}")
+        near = F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b))
+        return F.col("a").isNotNull() & F.col("b").isNotNull() & (a.eqNullSafe(b) | F.coalesce(near, F.lit(False)))
+
+    rows = [F.struct(F.lit(f).alias("feature"), F.count("*").alias("num_users"), F.count_if(~equal(f)).alias("num_mismatches")) for f in features]
+    return both.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

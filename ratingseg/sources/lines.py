@@ -127,3 +127,28 @@ def rejected_lines(parsed: DataFrame, line_col: str = "line") -> DataFrame:
     `parsed` must come from a parser called with keep_line=True.
     """
     return parsed.filter(~F.col("accepted")).select("line_no", line_col)
+
+
+# Per file of the '::' layout: fields in file order, each with the parser of those that should be numbers.
+FILE_FIELDS = {
+    "ratings.dat": {"user_id": parse_long, "movie_id": parse_long, "rating": parse_double, "rated_at": parse_long},
+    "users.dat": {"user_id": parse_long, "gender": None, "age": parse_int, "occupation": parse_int, "zip_code": None},
+    "movies.dat": {"movie_id": parse_long, "title": None, "genres": None},
+}
+
+
+def line_faults(lines: DataFrame, file: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """file, line_no, reason and decoded text of every line; `reason` is null for a line that is read without loss.
+
+    Reasons, the first that applies: `short` (fields are missing), the name of
+    the first field that should be a number and isn't one, `long` (fields that
+    would be dropped).
+    """
+    text = F.decode("line", encoding) if dict(lines.dtypes)["line"] == "binary" else F.col("line")
+    fields, expected = _fields(text), FILE_FIELDS[file]
+    reason = F.when(F.size(fields) < len(expected), "short")
+    for i, (name, parse) in enumerate(expected.items()):
+        if parse:
+            reason = reason.when(parse(_field(fields, i)).isNull(), name)
+    reason = reason.when(F.size(fields) > len(expected), "long")
+    return lines.select(F.lit(file).alias("file"), "line_no", reason.alias("reason"), text.alias("line"))
