@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Text, and tokens, that a task works on at once.
 SLICE_BYTES = 1 << 20
 SLICE_TOKENS = 1 << 18
+# Stored tokens that a task reads at once.
+GROUP_BYTES = 8 << 20
 
 
 @lru_cache(maxsize=1)
@@ -145,7 +147,7 @@ def align_tokenizers(docs: DataFrame, ranks_file: str, model_file: str, key: str
     aren't UTF-8 count as U+FFFD.  Repeated rows and null keys each give a
     row, other columns play no part, and an empty table gives no rows.
     """
-    tokens = save(tokenize_twice(docs, ranks_file, model_file, key, text), "aligned-tokens")
+    tokens = save(tokenize_twice(docs, ranks_file, model_file, key, text), "aligned-tokens", GROUP_BYTES)
     # at most as many rows as both vocabularies have bytes
     pairs = count_pairs(tokens).toArrow()
     codes = pairs["a"].to_numpy().astype("int64") << 32 | pairs["b"].to_numpy()

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from ratingseg.functions.storage import scratch_path
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
+def save(df: DataFrame, label: str, group_bytes: int | None = None) -> DataFrame:
     """`df` written once to the shared checkpoint folder and read back.
 
     Later stages read the files, also after an executor is lost, instead of
-    computing `df` again.
+    computing `df` again.  With `group_bytes`, files consist of groups of rows
+    of that size, so that several tasks can share a file of long rows.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.write.option("parquet.block.size", group_bytes) if group_bytes else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
