@@ -137,3 +137,8 @@ def test_assignment_ties_go_to_lowest_cluster(spark):
     df = _points(spark, [5.0, 0.0])
     got = {r["user_id"]: (r["cluster"], r["distance"]) for r in clustering.assign_clusters(df, [[4.0], [6.0], [0.0]], ["x"]).collect()}
     assert got == {0: (0, 1.0), 1: (2, 0.0)}
+
+
+def test_counts_of_an_empty_table(spark):
+    row = profile.dataset_counts(spark.createDataFrame([], RATINGS_SCHEMA)).first()
+    assert (row.n_users, row.n_movies, row.n_ratings) == (0, 0, 0)
