@@ -9,58 +9,123 @@ and the rest are compared word by word.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratingseg.llm.tables import save, without
+from ratingseg.llm.tables import save, text_key, without
 from ratingseg.llm.words import split_words
 
-def item_windows(text: str | None, width: int) -> set[tuple[bytes, ...]]:
-    """All runs of `width` words; a shorter item is one window, an empty one has none."""
-    words = split_words(text)
-    return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+# words of a document that are looked up at once
+CHUNK = 1 << 18
 
 
 class WindowIndex:
-    """Windows of benchmark items, found by their rarest word."""
-
-    def __init__(self, items: list[tuple[str, str]], width: int, counts: dict[bytes, int]):
-        self.owners: dict[tuple[bytes, ...], set[str]] = {}
-        self.places: dict[bytes, set[tuple[int, int]]] = {}
-        for item_id, text in items:
-            for window in item_windows(text, width):
-                self.owners.setdefault(window, set()).add(item_id)
-                rarest = min(range(len(window)), key=lambda i, w=window: (counts.get(w[i], 0), w[i], i))
-                self.places.setdefault(window[rarest], set()).add((rarest, len(window)))
-
-    def search(self, text: str | None, runs: list[int], items: list[str]) -> dict:
+    """Windows of benchmark items, found by their rarest word.
+
+    The words of all items stand in one array, as numbers from the rarest word
+    on.  A window is a start and a length there, so that overlapping windows
+    share their words: about 32 bytes per item word, and the distinct words.
+    A shorter item is one window, an empty one has none.
+    """
+
+    def __init__(self, items: list[tuple[str, bytes | str | None]], width: int, counts: dict[bytes, int]):
+        vocabulary = {word for _, text in items for word in split_words(text)}
+        self.width, self.names = width, [name for name, _ in items]
+        self.words = {word: n for n, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
+        numbers = [self._numbers(text) for _, text in items]
+        sizes = np.array([len(n) for n in numbers], np.int64)
+        self.body = np.concatenate([np.empty(0, np.int32), *numbers])
+        per_item = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), per_item)
+        skipped = np.cumsum(sizes - per_item) - (sizes - per_item)
+        starts = (np.arange(len(owners)) + skipped[owners]).astype(np.int32)
+        lengths = np.minimum(sizes, width).astype(np.int32)[owners]
+
+        rarest, place = np.full(len(starts), len(self.words), np.int32), np.zeros(len(starts), np.int32)
+        for i, inside, word in self._each_word(self.body, starts, lengths):
+            better = inside & (word < rarest)
+            rarest[better], place[better] = word[better], i
+        # for every word, the (place, length) pairs of the windows in which it is the rarest
+        places = np.unique((rarest.astype(np.int64) * width + place) * (width + 1) + lengths)
+        self.place, self.length = (places // (width + 1) % width).astype(np.int32), (places % (width + 1)).astype(np.int32)
+        self.first_place = np.searchsorted(places // (width + 1) // width, np.arange(len(self.words) + 1))
+
+        self.seed = 0
+        while True:  # until different windows have different hashes
+            hashes = self._hashes(self.body, starts, lengths)
+            order = np.argsort(hashes, kind="stable")
+            self.hashes, self.starts, self.lengths, self.owners = hashes[order], starts[order], lengths[order], owners[order]
+            twins = np.flatnonzero(self.hashes[1:] == self.hashes[:-1])
+            if self._equal(twins, self.body, self.starts[twins + 1], self.lengths[twins + 1]).all():
+                break
+            self.seed += 1
+
+    def _numbers(self, text: bytes | str | None) -> np.ndarray:
+        """The number of each word, or -1 if no item has it."""
+        words = split_words(text)
+        return np.fromiter(map(self.words.get, words, repeat(-1)), np.int32, len(words))
+
+    def _each_word(self, body: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each place in a window: the place, which windows reach it, and their words there."""
+        for i in range(self.width):
+            yield i, i < lengths, body[np.minimum(starts + i, len(body) - 1)]
+
+    def _hashes(self, body: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        hashes = lengths.astype(np.uint64) + np.uint64(self.seed << 8)
+        for _, inside, word in self._each_word(body, starts, lengths):
+            mixed = (hashes ^ word.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            hashes = np.where(inside, mixed ^ (mixed >> np.uint64(32)), hashes)
+        return hashes
+
+    def _equal(self, windows: np.ndarray, body: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether each of `windows` has the words that `body` holds from the given start on."""
+        same = self.lengths[windows] == lengths
+        here = self._each_word(self.body, self.starts[windows], lengths)
+        for (_, inside, word), (_, _, other) in zip(here, self._each_word(body, starts, lengths), strict=True):
+            same &= ~inside | (word == other)
+        return same
+
+    def search(self, text: bytes | str | None, runs: list[int], items: list[str]) -> dict:
         """Words inside any window and the items these belong to.
 
         `runs` holds the first and the next-after-last place of each run of
         hit words, in turn; runs and items found earlier are carried on.
         """
-        words = split_words(text)
-        places, owners, size = self.places, self.owners, len(words)
-        hit, items = bytearray(size) if runs else None, set(items)
-        for start, end in zip(runs[::2], runs[1::2], strict=True):
-            hit[start:end] = b"\1" * (end - start)
-        for at, word in enumerate(words):
-            if word in places:
-                for before, width in places[word]:
-                    start = at - before
-                    if start >= 0 and start + width <= size:
-                        found = owners.get(tuple(words[start : start + width]))
-                        if found:
-                            hit = hit or bytearray(size)
-                            hit[start : start + width] = b"\1" * width
-                            items |= found
-        runs = [place for run in re.finditer(b"\1+", hit or b"") for place in run.span()]
-        return {"n_words": size, "n_hit": sum(hit or b""), "runs": runs, "item_ids": sorted(items)}
+        words = self._numbers(text)
+        begins, ends, found = [np.array(runs[::2], np.int64)], [np.array(runs[1::2], np.int64)], set(items)
+        known = np.flatnonzero(words >= 0)
+        for low in range(0, len(known), CHUNK):
+            at = known[low : low + CHUNK]
+            first, last = self.first_place[words[at]], self.first_place[words[at] + 1]
+            many = last - first
+            if not many.any():
+                continue
+            nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
+            starts, lengths = np.repeat(at, many) - self.place[nth], self.length[nth]
+            fits = (starts >= 0) & (starts + lengths <= len(words))
+            starts, lengths = starts[fits], lengths[fits]
+            hashes = self._hashes(words, starts, lengths)
+            window = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            hit = (self.hashes[window] == hashes) & self._equal(window, words, starts, lengths)
+            begins.append(starts[hit])
+            ends.append(starts[hit] + lengths[hit])
+            matched = np.unique(hashes[hit])
+            for a, b in zip(np.searchsorted(self.hashes, matched), np.searchsorted(self.hashes, matched, "right"), strict=True):
+                found.update(self.names[i] for i in self.owners[a:b])
+        begin, end = np.concatenate(begins), np.concatenate(ends)
+        if not len(begin):
+            return {"n_words": len(words), "n_hit": 0, "runs": [], "item_ids": sorted(found)}
+        open_runs = np.cumsum(np.bincount(begin, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)) > 0
+        edges = np.flatnonzero(np.diff(open_runs, prepend=False))
+        return {"n_words": len(words), "n_hit": int(open_runs.sum()), "runs": edges.tolist(), "item_ids": sorted(found)}
 
 
 def word_counts(docs: DataFrame, words: set[bytes], text: str = "text") -> dict[bytes, int]:
@@ -73,52 +138,73 @@ def word_counts(docs: DataFrame, words: set[bytes], text: str = "text") -> dict[
                 totals.update(filter(words.__contains__, split_words(value)))
         yield pa.RecordBatch.from_pydict({"word": pa.array(totals.keys(), pa.binary()), "n": pa.array(totals.values(), pa.int64())})
 
-    counted = docs.select(text).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     return {bytes(r["word"]): r["n"] for r in counted.collect()}
 
 
-FOUND = "n_words bigint, n_hit bigint, runs array<int>, item_ids array<string>"
-
+def _search(index: WindowIndex, text: str, runs: Column, items: Column) -> Column:
+    """What `index` finds in each text, added to the runs and items found before."""
 
-def _search(docs: DataFrame, index: WindowIndex, text: str) -> DataFrame:
-    """Adds what `index` finds to the struct column `_found`."""
-
-    @F.arrow_udf(f"struct<{FOUND}>")
+    @F.arrow_udf("struct<n_words bigint, n_hit bigint, item_ids array<string>>")
     def search(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        fields = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("runs", pa.list_(pa.int32())), ("item_ids", pa.list_(pa.string()))]
+        kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string()))])
         for texts, runs, items in columns:
-            rows = zip(texts.to_pylist(), runs.to_pylist(), items.to_pylist(), strict=True)
-            yield pa.array([index.search(*row) for row in rows], pa.struct(fields))
+            rows = zip(texts, runs.to_pylist(), items.to_pylist(), strict=True)
+            yield pa.array([index.search(value.as_py(), run or [], item or []) for value, run, item in rows], kind)
+
+    return search(F.col(text).cast("binary"), runs, items)
+
+
+def _texts_with_hits(docs: DataFrame, index: WindowIndex, text: str) -> DataFrame:
+    """For each different text with hits: its key, the runs of hit words and the items."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("_key", pa.string()), ("_runs", pa.list_(pa.int32())), ("_items", pa.list_(pa.string()))])
+        for batch in batches:
+            found = ((key.as_py(), index.search(value.as_py(), [], [])) for key, value in zip(*batch.columns, strict=True))
+            rows = [{"_key": key, "_runs": f["runs"], "_items": f["item_ids"]} for key, f in found if f["n_hit"]]
+            yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return docs.withColumn("_found", search(text, "_found.runs", "_found.item_ids"))
+    keyed = docs.select(text_key(text).alias("_key"), F.col(text).cast("binary").alias("_text"))
+    return keyed.mapInArrow(search, "_key string, _runs array<int>, _items array<string>").dropDuplicates(["_key"])
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     width: int = 13,
-    max_block_bytes: int = 32 << 20,
+    max_block_words: int = 4 << 20,
     text: str = "text",
 ) -> DataFrame:
     """Adds n_words, n_hit, item_ids and `contaminated` (at least 5 % of the words are hit) to every document.
 
     `benchmark` has item_id and text.  The items travel to the tasks in blocks
-    of about `max_block_bytes`; a larger benchmark takes several passes over
-    the documents.  Null texts have no words.  Repeated items and repeated
-    documents are fine.  Columns named like the added ones are replaced.
+    of about `max_block_words`; a larger benchmark takes several passes over
+    the documents, which only store what they find.  Null texts have no words.
+    Repeated items and repeated documents are fine, and so are texts that
+    aren't valid UTF-8: like letters, bytes from 0x80 on belong to words.
+    Columns named like the added ones are replaced.
     """
-    docs = without(docs, "n_words", "n_hit", "item_ids", "contaminated", "_found")
-    items = benchmark.where("text is not null").select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
-    blocks = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // max_block_bytes) + 1
-    found = docs.withColumn("_found", F.from_json(F.lit('{"runs": [], "item_ids": []}'), FOUND))
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        vocabulary = {word for row in rows for word in split_words(row["text"])}
-        index = WindowIndex([tuple(r) for r in rows], width, word_counts(docs, vocabulary, text) if vocabulary else {})
-        found = _search(found, index, text)
-        if block < blocks - 1:
-            found = save(found, "contamination-block")
-    hits, words = F.col("_found.n_hit"), F.col("_found.n_words")
+    docs = without(docs, "n_words", "n_hit", "item_ids", "contaminated", "_found", "_key", "_runs", "_items")
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.where("text is not null").select(item_id, F.col("text").cast("binary").alias("text"))
+    n_words = items.agg(F.sum(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)))).first()[0] or 0
+    blocks = int(n_words // max_block_words) + 1
+
+    def index_of(block: int) -> WindowIndex:
+        rows = [(r["item_id"], bytes(r["text"])) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
+        vocabulary = {word for _, value in rows for word in split_words(value)}
+        return WindowIndex(rows, width, word_counts(docs, vocabulary, text) if vocabulary else {})
+
+    runs, found_items = F.lit(None).cast("array<int>"), F.lit(None).cast("array<string>")
+    if blocks > 1:
+        hits = [save(_texts_with_hits(docs, index_of(block), text), "contamination-block") for block in range(1, blocks)]
+        earlier = reduce(DataFrame.unionByName, hits).groupBy("_key")
+        merged = earlier.agg(F.flatten(F.collect_list("_runs")).alias("_runs"), F.flatten(F.collect_list("_items")).alias("_items"))
+        docs = docs.withColumn("_key", text_key(text)).join(merged, "_key", "left")
+        runs, found_items = F.col("_runs"), F.col("_items")
+    found = docs.withColumn("_found", _search(index_of(0), text, runs, found_items))
+    hit, words = F.col("_found.n_hit"), F.col("_found.n_words")
     return found.withColumns(
-        {"n_words": words, "n_hit": hits, "item_ids": F.col("_found.item_ids"), "contaminated": (hits > 0) & (20 * hits >= words)}
-    ).drop("_found")
+        {"n_words": words, "n_hit": hit, "item_ids": F.col("_found.item_ids"), "contaminated": (hit > 0) & (20 * hit >= words)}
+    ).drop("_found", "_key", "_runs", "_items")

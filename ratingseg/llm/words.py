@@ -4,6 +4,6 @@
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
 
-def split_words(text: str | None) -> list[bytes]:
-    """Words of a text in lower case (ASCII only) as UTF-8."""
-    return (text or "").encode().translate(WORD_BYTES).split()
+def split_words(text: str | bytes | None) -> list[bytes]:
+    """Words of a text, given as such or in UTF-8, in lower case (ASCII only) as UTF-8."""
+    return (text.encode() if isinstance(text, str) else text or b"").translate(WORD_BYTES).split()

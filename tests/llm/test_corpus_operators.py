@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 import zlib
@@ -158,12 +159,33 @@ def test_benchmark_passages_are_found(spark, texts):
                         hit.update(range(at, at + len(window)))
                         found.add(str(item))
         expected[i] = (len(words), len(hit), sorted(found), bool(hit) and 20 * len(hit) >= len(words))
-    for block in (1 << 20, 200):
-        out = contamination.find_contamination(frame(spark, texts), benchmark, max_block_bytes=block).collect()
+    for block in (1 << 20, 30):
+        out = contamination.find_contamination(frame(spark, texts), benchmark, max_block_words=block).collect()
         assert {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in out} == expected
     assert sum(e[3] for e in expected.values()) > 1
 
 
+def test_window_index_is_small():
+    # 20,000 made-up items of 100 words
+    draw = random.Random(5)
+    words = [f"w{i}" for i in range(20000)]
+    items = [(str(i), " ".join(draw.choices(words, k=100))) for i in range(20000)]
+    index = contamination.WindowIndex(items, 13, Counter())
+    assert len(pickle.dumps(index)) < 40 * 100 * len(items)
+    found = index.search(f"x {items[7][1]} y {items[9][1][:-3]}", [], ["old"])
+    assert (found["n_words"], found["item_ids"]) == (202, ["7", "9", "old"]) and found["runs"][:2] == [1, 101]
+
+
+def test_contamination_of_odd_tables(spark):
+    # a made-up text with bytes that aren't UTF-8
+    bad = spark.sql("SELECT 1L AS doc_id, cast(concat(cast('one two ' AS binary), X'FF61', cast(' three' AS binary)) AS string) AS text")
+    item = bad.selectExpr("7 AS item_id", "text")
+    row = contamination.find_contamination(bad, item).drop("text").first()
+    assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (4, 4, ["7"], True)
+    assert contamination.find_contamination(bad.where("false"), item).drop("text").count() == 0
+    assert contamination.find_contamination(bad, item.where("false")).drop("text").first().item_ids == []
+
+
 @pytest.mark.parametrize("block_rows", [1000, 3])
 def test_similar_texts_are_linked(spark, texts, block_rows):
     draw = random.Random(1)
