@@ -125,11 +125,12 @@ def test_longest_snapshots_are_rendered(spark):
     assert chats.render_conversations(turns.where("false")).count() == 0
 
 
-def test_lines_of_many_documents_go(spark, texts):
+@pytest.mark.parametrize("max_shared_lines", [1000, 0])
+def test_lines_of_many_documents_go(spark, texts, max_shared_lines):
     rows = [*texts, (None, texts[10][1])]
     strip = lambda x: x.strip("\t\n\x0b\f\r ").translate({c: c + 32 for c in range(65, 91)})
     seen = Counter(k for _, t in rows for k in {strip(x) for x in (t or "").split("\n")} if k)
-    out = repeated_lines.drop_repeated_lines(frame(spark, rows), min_docs=6).collect()
+    out = repeated_lines.drop_repeated_lines(frame(spark, rows), min_docs=6, max_shared_lines=max_shared_lines).collect()
     assert len(out) == len(rows)
     expected = Counter()
     for i, t in rows:
@@ -138,10 +139,32 @@ def test_lines_of_many_documents_go(spark, texts):
         expected[i, len(lines), len(lines) - len(kept), "\n".join(kept)] += 1
     assert Counter((r.doc_id, r.n_lines, r.n_dropped, r.text) for r in out) == expected
     assert sum(r.n_dropped for r in out) > 20
-    first = repeated_lines.drop_repeated_lines(frame(spark, [(i, "Same\nsame") for i in range(4)]), 2, keep_first=True, max_filter_bytes=64)
+    same = frame(spark, [(i, "Same\nsame") for i in range(4)])
+    first = repeated_lines.drop_repeated_lines(same, 2, keep_first=True, max_filter_bytes=64, max_shared_lines=max_shared_lines)
     assert [(r.doc_id, r.text) for r in first.orderBy("doc_id").collect()] == [(0, "Same"), (1, ""), (2, ""), (3, "")]
 
 
+def test_few_unique_lines_are_suspected(spark):
+    # 90,000 lines of their own, 300 that two documents share, in far more slices than one
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id", "concat(concat_ws('\n', transform(sequence(1, 100), i -> concat(id, ' line ', i))), '\nshared ', id % 300) AS text"
+    )
+    again = repeated_lines.repeat_filter(docs, max_filter_bytes=2048, lines_per_slice=5000)
+    assert len(again.bits) == 19 and again.data.size <= 2048
+    found = docs.select(F.explode(repeated_lines.suspected_lines(docs, again)).alias("line")).groupBy("line").count()
+    repeated = found.where("count = 3").count()
+    assert repeated == 300 and found.count() - repeated < 2000
+
+
+def test_odd_lines(spark):
+    # a made-up line with bytes that aren't UTF-8
+    docs = spark.sql("SELECT id AS doc_id, cast(concat(cast('own\nA' AS binary), X'FF61') AS string) AS text FROM range(3)")
+    out = repeated_lines.drop_repeated_lines(docs.unionAll(docs), min_docs=7)
+    assert out.where("n_dropped = 0 AND hex(text) = '6F776E0A41FF61'").count() == 6
+    assert repeated_lines.drop_repeated_lines(docs, min_docs=3).where("n_dropped = 2 AND text = ''").count() == 3
+    assert repeated_lines.drop_repeated_lines(docs.where("false")).count() == 0
+
+
 def test_benchmark_passages_are_found(spark, texts):
     items = [(0, " ".join(texts[20][1].split()[:30])), (1, "a"), (2, None), (3, "..."), (4, "É b"), (1, "a"), (5, " ".join(texts[-1][1].split()[40:60]))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
