@@ -9,40 +9,42 @@ and the rest are compared word by word.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratingseg.llm.tables import save, text_key, without
-from ratingseg.llm.words import split_words
+from ratingseg.llm.words import words_of_all
 
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # words of a document that are looked up at once
 CHUNK = 1 << 18
 
 
+def word_numbers(words: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Each word's place in `vocabulary`, or -1."""
+    return pc.index_in(words, value_set=vocabulary).fill_null(-1).to_numpy()
+
+
 class WindowIndex:
     """Windows of benchmark items, found by their rarest word.
 
     The words of all items stand in one array, as numbers from the rarest word
     on.  A window is a start and a length there, so that overlapping windows
     share their words: about 32 bytes per item word, and the distinct words.
-    A shorter item is one window, an empty one has none.
+    A shorter item is one window, an empty one has none.  `words` lists all
+    words of the items, the rarest first.
     """
 
-    def __init__(self, items: list[tuple[str, bytes | str | None]], width: int, counts: dict[bytes, int]):
-        vocabulary = {word for _, text in items for word in split_words(text)}
-        self.width, self.names = width, [name for name, _ in items]
-        self.words = {word: n for n, word in enumerate(sorted(vocabulary, key=lambda w: (counts.get(w, 0), w)))}
-        numbers = [self._numbers(text) for _, text in items]
-        sizes = np.array([len(n) for n in numbers], np.int64)
-        self.body = np.concatenate([np.empty(0, np.int32), *numbers])
+    def __init__(self, items: list[tuple[str, bytes | str | None]], width: int, words: pa.Array):
+        self.width, self.words, self.names = width, words, [name for name, _ in items]
+        numbers, sizes = self._numbers([text for _, text in items])
+        self.body = numbers[numbers >= 0]
         per_item = np.where(sizes > 0, np.maximum(sizes - width + 1, 1), 0)
         owners = np.repeat(np.arange(len(items), dtype=np.int32), per_item)
         skipped = np.cumsum(sizes - per_item) - (sizes - per_item)
@@ -68,10 +70,11 @@ class WindowIndex:
                 break
             self.seed += 1
 
-    def _numbers(self, text: bytes | str | None) -> np.ndarray:
-        """The number of each word, or -1 if no item has it."""
-        words = split_words(text)
-        return np.fromiter(map(self.words.get, words, repeat(-1)), np.int32, len(words))
+    def _numbers(self, texts: list[bytes | str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of all words, -1 where no item has the word and after each text; the words in each text."""
+        words = words_of_all(texts)
+        ends = np.flatnonzero(pc.equal(words, b"\0").to_numpy(zero_copy_only=False))
+        return word_numbers(words, self.words)[1:], np.diff(ends) - 1
 
     def _each_word(self, body: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each place in a window: the place, which windows reach it, and their words there."""
@@ -93,53 +96,83 @@ class WindowIndex:
             same &= ~inside | (word == other)
         return same
 
-    def search(self, text: bytes | str | None, runs: list[int], items: list[str]) -> dict:
-        """Words inside any window and the items these belong to.
+    def search(self, texts: list[bytes | str | None], runs: list[list[int]], items: list[list[str]]) -> list[dict]:
+        """For each text, the words inside any window and the items these belong to.
 
         `runs` holds the first and the next-after-last place of each run of
         hit words, in turn; runs and items found earlier are carried on.
         """
-        words = self._numbers(text)
-        begins, ends, found = [np.array(runs[::2], np.int64)], [np.array(runs[1::2], np.int64)], set(items)
+        # the -1 after each text keeps windows from reaching into the next one
+        words, sizes = self._numbers(texts)
+        offsets = np.cumsum(sizes + 1) - sizes - 1
+        cover = np.zeros(len(words) + 1, np.int32)
+        for offset, places in zip(offsets, runs, strict=True):
+            for start, end in zip(places[::2], places[1::2], strict=True):
+                cover[offset + start] += 1
+                cover[offset + end] -= 1
+        found = [set(names) for names in items]
         known = np.flatnonzero(words >= 0)
         for low in range(0, len(known), CHUNK):
             at = known[low : low + CHUNK]
-            first, last = self.first_place[words[at]], self.first_place[words[at] + 1]
-            many = last - first
-            if not many.any():
-                continue
-            nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(first, many)
+            first = self.first_place[words[at]]
+            many = self.first_place[words[at] + 1] - first
+            at, first, many = at[many > 0], first[many > 0], many[many > 0]
+            nth = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
             starts, lengths = np.repeat(at, many) - self.place[nth], self.length[nth]
             fits = (starts >= 0) & (starts + lengths <= len(words))
             starts, lengths = starts[fits], lengths[fits]
             hashes = self._hashes(words, starts, lengths)
             window = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            hit = (self.hashes[window] == hashes) & self._equal(window, words, starts, lengths)
-            begins.append(starts[hit])
-            ends.append(starts[hit] + lengths[hit])
-            matched = np.unique(hashes[hit])
-            for a, b in zip(np.searchsorted(self.hashes, matched), np.searchsorted(self.hashes, matched, "right"), strict=True):
-                found.update(self.names[i] for i in self.owners[a:b])
-        begin, end = np.concatenate(begins), np.concatenate(ends)
-        if not len(begin):
-            return {"n_words": len(words), "n_hit": 0, "runs": [], "item_ids": sorted(found)}
-        open_runs = np.cumsum(np.bincount(begin, minlength=len(words) + 1) - np.bincount(end, minlength=len(words) + 1)) > 0
-        edges = np.flatnonzero(np.diff(open_runs, prepend=False))
-        return {"n_words": len(words), "n_hit": int(open_runs.sum()), "runs": edges.tolist(), "item_ids": sorted(found)}
-
-
-def word_counts(docs: DataFrame, words: set[bytes], text: str = "text") -> dict[bytes, int]:
-    """How often each of `words` occurs in all documents; counted per task, then summed."""
+            hit = np.flatnonzero(self.hashes[window] == hashes)
+            hit = hit[self._equal(window[hit], words, starts[hit], lengths[hit])]
+            np.add.at(cover, starts[hit], 1)
+            np.add.at(cover, starts[hit] + lengths[hit], -1)
+            place = np.searchsorted(offsets, starts[hit], "right") - 1
+            ends = np.searchsorted(self.hashes, hashes[hit], "right")
+            for text, begin, end in set(zip(place.tolist(), window[hit].tolist(), ends.tolist(), strict=True)):
+                found[text].update(self.names[i] for i in self.owners[begin:end])
+        inside = np.cumsum(cover[:-1]) > 0
+        n_hit = np.add.reduceat(inside, offsets, dtype=np.int64)
+        out = [{"n_words": int(n), "n_hit": int(h), "runs": [], "item_ids": sorted(f)} for n, h, f in zip(sizes, n_hit, found, strict=True)]
+        for text in np.flatnonzero(n_hit):
+            own = inside[offsets[text] : offsets[text] + sizes[text] + 1]
+            out[text]["runs"] = np.flatnonzero(np.diff(own, prepend=False)).tolist()
+        return out
+
+
+def text_groups(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes | None]]]:
+    """The texts in groups that are searched at once, each with the place of its first text."""
+    group, size, first = [], 0, 0
+    for i, value in enumerate(texts):
+        group.append(value.as_py())
+        size += len(group[-1] or b"")
+        if size >= max_bytes:
+            yield first, group
+            group, size, first = [], 0, i + 1
+    if group:
+        yield first, group
+
+
+def rarest_first(docs: DataFrame, texts: list[bytes], text: str = "text") -> pa.Array:
+    """The different words of `texts`, those first that are rarest in the documents; counted per task, then summed."""
+    words = words_of_all(texts).unique()
+    words = words.filter(pc.not_equal(words, b"\0"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: Counter = Counter()
+        totals = np.zeros(len(words) + 1, np.int64)
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                totals.update(filter(words.__contains__, split_words(value)))
-        yield pa.RecordBatch.from_pydict({"word": pa.array(totals.keys(), pa.binary()), "n": pa.array(totals.values(), pa.int64())})
+            for _, group in text_groups(batch.column(0)):
+                totals += np.bincount(word_numbers(words_of_all(group), words) + 1, minlength=len(totals))
+        found = np.flatnonzero(totals[1:])
+        yield pa.RecordBatch.from_pydict({"word": pa.array(found, pa.int32()), "n": pa.array(totals[1:][found], pa.int64())})
 
-    counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): r["n"] for r in counted.collect()}
+    counts = np.zeros(len(words), np.int64)
+    if len(words):
+        counted = docs.select(F.col(text).cast("binary")).mapInArrow(count, "word int, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+        for row in counted.collect():
+            counts[row["word"]] = row["n"]
+    order = pc.sort_indices(pa.table({"n": counts, "word": words}), sort_keys=[("n", "ascending"), ("word", "ascending")])
+    return words.take(order)
 
 
 def _search(index: WindowIndex, text: str, runs: Column, items: Column) -> Column:
@@ -149,8 +182,9 @@ def _search(index: WindowIndex, text: str, runs: Column, items: Column) -> Colum
     def search(columns: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("item_ids", pa.list_(pa.string()))])
         for texts, runs, items in columns:
-            rows = zip(texts, runs.to_pylist(), items.to_pylist(), strict=True)
-            yield pa.array([index.search(value.as_py(), run or [], item or []) for value, run, item in rows], kind)
+            runs, items = ([value or [] for value in column.to_pylist()] for column in (runs, items))
+            groups = ((group, slice(first, first + len(group))) for first, group in text_groups(texts))
+            yield pa.array([row for group, part in groups for row in index.search(group, runs[part], items[part])], kind)
 
     return search(F.col(text).cast("binary"), runs, items)
 
@@ -161,9 +195,11 @@ def _texts_with_hits(docs: DataFrame, index: WindowIndex, text: str) -> DataFram
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("_key", pa.string()), ("_runs", pa.list_(pa.int32())), ("_items", pa.list_(pa.string()))])
         for batch in batches:
-            found = ((key.as_py(), index.search(value.as_py(), [], [])) for key, value in zip(*batch.columns, strict=True))
-            rows = [{"_key": key, "_runs": f["runs"], "_items": f["item_ids"]} for key, f in found if f["n_hit"]]
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            for first, group in text_groups(batch.column(1)):
+                none = [[]] * len(group)
+                found = zip(batch.column(0).slice(first, len(group)).to_pylist(), index.search(group, none, none), strict=True)
+                rows = [{"_key": key, "_runs": f["runs"], "_items": f["item_ids"]} for key, f in found if f["n_hit"]]
+                yield pa.RecordBatch.from_pylist(rows, schema)
 
     keyed = docs.select(text_key(text).alias("_key"), F.col(text).cast("binary").alias("_text"))
     return keyed.mapInArrow(search, "_key string, _runs array<int>, _items array<string>").dropDuplicates(["_key"])
@@ -193,8 +229,7 @@ def find_contamination(
 
     def index_of(block: int) -> WindowIndex:
         rows = [(r["item_id"], bytes(r["text"])) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()]
-        vocabulary = {word for _, value in rows for word in split_words(value)}
-        return WindowIndex(rows, width, word_counts(docs, vocabulary, text) if vocabulary else {})
+        return WindowIndex(rows, width, rarest_first(docs, [value for _, value in rows], text))
 
     runs, found_items = F.lit(None).cast("array<int>"), F.lit(None).cast("array<string>")
     if blocks > 1:

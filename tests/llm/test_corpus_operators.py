@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from ratingseg.llm import (
     sharding,
     surrogates,
     toxicity,
+    words,
 )
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, grade string, _block string"
@@ -193,10 +195,17 @@ def test_window_index_is_small():
     draw = random.Random(5)
     words = [f"w{i}" for i in range(20000)]
     items = [(str(i), " ".join(draw.choices(words, k=100))) for i in range(20000)]
-    index = contamination.WindowIndex(items, 13, Counter())
+    index = contamination.WindowIndex(items, 13, pa.array(words, pa.binary()))
     assert len(pickle.dumps(index)) < 40 * 100 * len(items)
-    found = index.search(f"x {items[7][1]} y {items[9][1][:-3]}", [], ["old"])
-    assert (found["n_words"], found["item_ids"]) == (202, ["7", "9", "old"]) and found["runs"][:2] == [1, 101]
+    found, half, rest = index.search([f"x {items[7][1]} y", items[9][1][:60], items[9][1][60:]], [[101, 102], [], []], [["old"], [], []])
+    assert found == {"n_words": 102, "n_hit": 101, "runs": [1, 102], "item_ids": ["7", "old"]}
+    assert half["n_hit"] == 0 and rest["item_ids"] == ["9"] and rest["runs"][1] == rest["n_words"]
+
+
+def test_words_of_many_texts():
+    odd = ["", None, " a  B-c\n", "\0", b"\xff\xfe d", "É 1", "--"]
+    assert words.words_of_all(odd).to_pylist() == [b"\0", *(w for t in odd for w in [*words.split_words(t), b"\0"])]
+    assert words.words_of_all([]).to_pylist() == [b"\0"]
 
 
 def test_contamination_of_odd_tables(spark):
