@@ -49,7 +49,10 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, spread: Column
     """Left join on `key` where a few keys may hold a large part of `left`.
 
     Rows of one key are dealt over `salts` tasks by `spread`; the right side,
-    which has one short row per key, is repeated for each of them.
+    which has one short row per key, is repeated for each of them.  A join
+    repeats it because Spark's size estimate then counts the copies, which an
+    `explode` hides: all of them together could be broadcast through the driver.
     """
-    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    each = right.sparkSession.range(salts).select(F.col("id").cast("int").alias("_salt"))
+    copies = right.crossJoin(F.broadcast(each))
     return left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")).join(copies, [key, "_salt"], "left").drop("_salt")

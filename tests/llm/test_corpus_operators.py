@@ -25,6 +25,7 @@ from ratingseg.llm import (
     toxicity,
     words,
 )
+from ratingseg.llm.tables import salted_left_join
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, size string, grade string, _block string"
 
@@ -371,3 +372,11 @@ def test_query_digests_on_stored_tables(spark, sf0001):
         edited = text[: len(text) - n] + after[:n]
         assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
         assert 0 <= r.near_edited <= 1 and 0 <= r.near_next <= 1
+
+
+def test_copies_for_a_spread_join_are_not_broadcast(spark):
+    left = spark.range(1000).withColumn("word", F.col("id") % 7)
+    right = spark.range(50_000).select(F.col("id").alias("word"), (F.col("id") * 2).alias("twice")).where("word <> 3")
+    joined = salted_left_join(left, right, "word", F.col("id"))
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id"], r["twice"]) for r in joined.collect()) == [(i, None if i % 7 == 3 else i % 7 * 2) for i in range(1000)]
