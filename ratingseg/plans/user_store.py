@@ -17,9 +17,13 @@ LEAST_BUCKETS = 8
 
 
 def store_by_user(ratings: DataFrame, table: str, path: str) -> DataFrame:
-    """All rows of `ratings` stored as `table` in `path`, replacing what that table held."""
+    """All rows of `ratings` stored as `table` in `path`, replacing what that table held.
+
+    A very active user can fill most of a bucket.  Adaptive execution deals a large
+    bucket over several tasks, so that none sorts it whole; each adds a file to it.
+    """
     buckets = max(LEAST_BUCKETS, -(-ratings.count() // ROWS_PER_BUCKET))
-    writer = ratings.repartition(buckets, "user_id").write.mode("overwrite").option("path", path)
+    writer = ratings.hint("rebalance", buckets, "user_id").write.mode("overwrite").option("path", path)
     writer.bucketBy(buckets, "user_id").sortBy("user_id").saveAsTable(table)
     return ratings.sparkSession.table(table)
 

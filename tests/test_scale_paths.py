@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ratingseg.operators import activity, approx, features, upsert
+from ratingseg.operators import activity, approx, features, quality, upsert
+from ratingseg.plans import user_store
 from ratingseg.sources.tables import read_core_tables, read_ratings
 from ratingseg.streaming import jobs
 
@@ -97,3 +100,19 @@ def test_seen_rows_are_kept_on_disk(spark, sf0001):
     metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
     assert any(name.startswith("rocksdb") for name in metrics)
     assert jobs.STATE_STORE not in spark.conf.getAll
+
+
+def test_very_active_user_is_stored_by_several_tasks(spark):
+    ids = spark.range(0, 200_000, 1, 8)
+    user = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
+    ratings = ids.select(user.alias("user_id"), F.col("id").alias("movie_id"), F.lit(3.0).alias("rating"), F.hash("id").cast("long").alias("rated_at"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "200k")
+    try:
+        stored = user_store.store_by_user(ratings, "ratings_of_active_user", f"{tempfile.mkdtemp()}/ratings")
+    finally:
+        spark.conf.unset(size)
+    assert stored.where("user_id = 1").select(F.input_file_name()).distinct().count() > 1
+    assert stored.exceptAll(ratings).isEmpty() and stored.count() == 200_000
+    assert "Exchange" not in features.user_rating_stats(stored)._jdf.queryExecution().executedPlan().toString()
+    spark.sql("DROP TABLE ratings_of_active_user")
