@@ -41,10 +41,21 @@ def monthly_rating_volume(ratings: DataFrame) -> DataFrame:
     )
 
 
+# A task that counts distinct raters holds about 150 bytes for each different (movie, user) pair.
+PAIRS_PER_TASK = 1_000_000
+LEAST_TASKS = 8
+
+
 def movie_rating_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per rated movie: non-null ratings, distinct raters, mean, sample stddev, and whether it is catalogued."""
+    """Per rated movie: non-null ratings, distinct raters, mean, sample stddev, and whether it is catalogued.
+
+    Ratings are dealt by (movie, user) before they are grouped.  Grouped where
+    they are read, nearly all pairs of a whole input split would be held at once.
+    """
+    rated = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id", "rating")
+    tasks = max(LEAST_TASKS, -(-ratings.count() // PAIRS_PER_TASK))
     stats = (
-        ratings.where(F.col("movie_id").isNotNull())
+        rated.repartition(tasks, "movie_id", "user_id")
         .groupBy("movie_id")
         .agg(
             F.count("rating").alias("num_ratings"),

@@ -102,6 +102,13 @@ def test_seen_rows_are_kept_on_disk(spark, sf0001):
     assert jobs.STATE_STORE not in spark.conf.getAll
 
 
+def test_distinct_raters_are_counted_after_dealing_by_pair(spark, sf0001):
+    ratings, _, movies = read_core_tables(spark, sf0001)
+    plan = activity.movie_rating_stats(ratings, movies)._jdf.queryExecution().executedPlan().toString()
+    below = re.search(r"hashpartitioning\(movie_id#\d+L, user_id#\d+L.*?ratings\.parquet", plan, re.DOTALL).group()
+    assert "HashAggregate" not in below
+
+
 def test_very_active_user_is_stored_by_several_tasks(spark):
     ids = spark.range(0, 200_000, 1, 8)
     user = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
