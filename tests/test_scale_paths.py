@@ -109,6 +109,25 @@ def test_distinct_raters_are_counted_after_dealing_by_pair(spark, sf0001):
     assert "HashAggregate" not in below
 
 
+def test_quarantine_writes_both_kinds_without_sorting(spark, monkeypatch):
+    rows = [(1, 10, 4.0, 5, None), (1, None, 4.0, 6, "null_movie"), (2, 10, 3.0, 7, None), (2, 10, 3.0, 7, None)]
+    flagged = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at long, reason string")
+    open_files, write = [], DataFrameWriter.parquet
+
+    def watched(writer, *args, **kwargs):
+        open_files.append(int(spark.conf.get(quality.OPEN_FILES)))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    out = tempfile.mkdtemp()
+    quality.write_quarantine_split(flagged, out)
+    # Spark sorts the rows of a partitioned write unless several files may be open
+    assert open_files == [2]
+    assert quality.OPEN_FILES not in spark.conf.getAll
+    assert sorted(map(tuple, spark.read.schema(flagged.schema).parquet(f"{out}/status=clean").collect())) == [rows[0], rows[2], rows[3]]
+    assert [tuple(r) for r in spark.read.schema(flagged.schema).parquet(f"{out}/status=quarantine").collect()] == [rows[1]]
+
+
 def test_very_active_user_is_stored_by_several_tasks(spark):
     ids = spark.range(0, 200_000, 1, 8)
     user = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(1)
