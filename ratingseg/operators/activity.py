@@ -102,11 +102,14 @@ def genre_popularity(rated: DataFrame) -> DataFrame:
     return totals.select(F.inline(entries))
 
 
-def movie_titles(movies: DataFrame) -> DataFrame:
-    """movie_id and its title, null when the movie's records disagree on it."""
+def movie_titles(movies: DataFrame, *facts: str) -> DataFrame:
+    """movie_id and its title, null when the movie's records disagree on it.
+
+    `facts` names columns to keep that are the same in all records of a movie.
+    """
     lo, hi = F.min(F.struct("title")), F.max(F.struct("title"))
-    titles = movies.groupBy("movie_id").agg(lo.alias("_lo"), hi.alias("_hi"))
-    return titles.select("movie_id", F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo.title")).alias("title"))
+    titles = movies.groupBy("movie_id").agg(lo.alias("_lo"), hi.alias("_hi"), *[F.first(c).alias(c) for c in facts])
+    return titles.select("movie_id", F.when(F.col("_lo").eqNullSafe(F.col("_hi")), F.col("_lo.title")).alias("title"), *facts)
 
 
 def top_movies_by_ratings(ratings: DataFrame, movies: DataFrame, n: int = 20) -> DataFrame:
@@ -122,7 +125,7 @@ def top_movies_by_ratings(ratings: DataFrame, movies: DataFrame, n: int = 20) ->
         .join(broadcast_if_small(catalogued, rows=movies.count()), "movie_id", "left_semi")
     )
     top = counts.orderBy(F.col("num_ratings").desc(), F.col("movie_id").asc()).limit(n)
-    titles = movie_titles(movies.join(F.broadcast(top.select("movie_id")), "movie_id")).join(F.broadcast(top), "movie_id")
+    titles = movie_titles(movies.join(F.broadcast(top), "movie_id"), "num_ratings", "avg_rating")
     order = Window.orderBy(F.col("num_ratings").desc(), F.col("movie_id").asc())
     return titles.select(
         F.row_number().over(order).cast("int").alias("rank"), "movie_id", "title", "num_ratings", "avg_rating"
